@@ -8,8 +8,8 @@ function is a plain Column expression (inside whole-stage codegen) that:
 * checks the text's shape with a regular expression, so padding, fractions in
   integers and similar near-misses are rejected the same way whatever
   ``spark.sql.ansi.enabled`` says,
-* converts with a ``try_`` form and raises through ``raise_error`` when the
-  shape is right but the value is impossible (out of range, 30 February).
+* converts, and raises through ``raise_error`` when the shape is right but
+  the value is impossible (out of range, 30 February).
 
 The matching `is_valid_*` functions return the same verdict as a boolean, for
 reports that list bad values instead of failing.
@@ -38,8 +38,9 @@ def _fail(label: str, value: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"{label}: "), F.coalesce(value, F.lit("<null>"))))
 
 
-def _strict(text: Column, converted: Column, valid: Column, label: str) -> Column:
-    return F.when(text.isNull(), F.lit(None)).when(valid, converted).otherwise(_fail(label, text))
+def _strict(text: Column, value: Column, label: str) -> Column:
+    """``value`` where ``text`` is set, failing the task where ``value`` came out NULL."""
+    return F.when(text.isNull(), F.lit(None)).otherwise(F.coalesce(value, _fail(label, text)))
 
 
 def bigint_or_null(c: Column | str) -> Column:
@@ -56,8 +57,7 @@ def is_valid_bigint(c: Column | str) -> Column:
 def strict_bigint(c: Column | str, label: str = "not a 64-bit integer") -> Column:
     """Integer text as a 64-bit integer; anything else fails the job."""
     text = _text(c)
-    value = bigint_or_null(text)
-    return _strict(text, value, value.isNotNull(), label)
+    return _strict(text, bigint_or_null(text), label)
 
 
 def double_or_null(c: Column | str) -> Column:
@@ -73,8 +73,7 @@ def is_valid_double(c: Column | str) -> Column:
 def strict_double(c: Column | str, label: str = "not a number") -> Column:
     """Decimal text as the nearest double; anything else fails the job."""
     text = _text(c)
-    value = double_or_null(text)
-    return _strict(text, value, value.isNotNull(), label)
+    return _strict(text, double_or_null(text), label)
 
 
 def plain_decimal_text(d: Column) -> Column:
@@ -120,30 +119,37 @@ def is_valid_date(c: Column | str) -> Column:
 def strict_date(c: Column | str, label: str = "not a yyyy-M-d date") -> Column:
     """Year-month-day text, padded or not, as a DATE; anything else fails the job."""
     text = _text(c)
-    value = date_or_null(text)
-    return _strict(text, value, value.isNotNull(), label)
+    return _strict(text, date_or_null(text), label)
+
+
+DATETIME_FORMAT = "yyyy-M-d H:m:s"
+
+
+def is_valid_datetime_text(text: Column) -> Column:
+    return text.rlike(DATETIME_PATTERN) & F.try_to_timestamp(text, F.lit(DATETIME_FORMAT)).isNotNull()
 
 
 def datetime_or_null(c: Column | str) -> Column:
+    """The zoneless timestamp the text spells, or NULL; never fails."""
     text = _text(c)
-    part = [F.regexp_extract(text, DATETIME_PATTERN, i).cast("int") for i in range(1, 7)]
-    built = F.try_make_timestamp_ntz(part[0], part[1], part[2], part[3], part[4], part[5])
-    return F.when(text.rlike(DATETIME_PATTERN), built)
+    return F.when(is_valid_datetime_text(text), F.to_timestamp_ntz(text, F.lit(DATETIME_FORMAT)))
 
 
 def is_valid_datetime(c: Column | str) -> Column:
     text = _text(c)
-    return text.isNull() | datetime_or_null(text).isNotNull()
+    return text.isNull() | is_valid_datetime_text(text)
 
 
 def strict_datetime(c: Column | str, label: str = "not a yyyy-M-d H:m:s time") -> Column:
     """Year-month-day hour:minute:second text as a zoneless timestamp; else fail.
 
-    Built from the text's fields, so no session time zone is involved.
+    Parsed straight to TIMESTAMP_NTZ, so no session time zone is involved.  An
+    impossible date or time fails in the parser under ANSI mode, or comes out
+    NULL and fails here otherwise.
     """
     text = _text(c)
-    value = datetime_or_null(text)
-    return _strict(text, value, value.isNotNull(), label)
+    value = F.when(text.rlike(DATETIME_PATTERN), F.to_timestamp_ntz(text, F.lit(DATETIME_FORMAT)))
+    return _strict(text, value, label)
 
 
 def calendar_day(ts: Column | str) -> Column:

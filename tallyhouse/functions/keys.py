@@ -42,10 +42,14 @@ def uuid_shape(hex32: Column) -> Column:
     )
 
 
-def surrogate_key(entity: str, salt: str, columns: Sequence[Column], copy: Column | None = None) -> Column:
+def key_digest(entity: str, salt: str, columns: Sequence[Column], copy: Column | None = None) -> Column:
+    """md5 hex digest of the entity, salt, every value and the copy number."""
     copy_part = (copy if copy is not None else F.lit(1)).cast("string")
-    payload = F.concat_ws("|", F.lit(entity), F.lit(salt), *[key_part(c) for c in columns], copy_part)
-    return uuid_shape(F.md5(payload))
+    return F.md5(F.concat_ws("|", F.lit(entity), F.lit(salt), *[key_part(c) for c in columns], copy_part))
+
+
+def surrogate_key(entity: str, salt: str, columns: Sequence[Column], copy: Column | None = None) -> Column:
+    return uuid_shape(key_digest(entity, salt, columns, copy))
 
 
 def number_copies(df: DataFrame) -> DataFrame:
@@ -69,7 +73,10 @@ def with_surrogate_key(
     """
     cols = df.columns
     if distinct_rows:
-        return df.select(surrogate_key(entity, salt, [F.col(c) for c in cols]).alias(id_column), *cols)
-    numbered = number_copies(df)
-    key = surrogate_key(entity, salt, [F.col(c) for c in cols], F.col(COPY_COLUMN))
-    return numbered.select(key.alias(id_column), *cols)
+        digest = key_digest(entity, salt, [F.col(c) for c in cols])
+        hashed = df.select(digest.alias("_digest"), *cols)
+    else:
+        digest = key_digest(entity, salt, [F.col(c) for c in cols], F.col(COPY_COLUMN))
+        hashed = number_copies(df).select(digest.alias("_digest"), *cols)
+    # The digest is a column of its own so the five slices below reuse one md5.
+    return hashed.select(uuid_shape(F.col("_digest")).alias(id_column), *cols)

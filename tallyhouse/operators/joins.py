@@ -30,9 +30,31 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when a bounded count proves it small, else ``df`` unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+def fit_for_broadcast(dfs: Sequence[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
+    """For each DataFrame, whether it has at most ``max_rows`` rows.
+
+    All checks run as one Spark job (a union of bounded counts), each reading
+    no more than ``max_rows + 1`` rows of its input.
+    """
+    if not dfs:
+        return []
+    parts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+             for i, df in enumerate(dfs)]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["i"]: r["n"] for r in union.collect()}
+    return [counts[i] <= max_rows for i in range(len(dfs))]
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, fits: bool | None = None) -> DataFrame:
+    """``broadcast(df)`` when a bounded count proves it small, else ``df`` unchanged.
+
+    Pass ``fits`` when the check was already made (see `fit_for_broadcast`).
+    """
+    if fits is None:
+        fits = has_at_most(df, max_rows)
+    return F.broadcast(df) if fits else df
 
 
 def swap_key(
@@ -41,16 +63,19 @@ def swap_key(
     child_key: str,
     parent_key: str,
     parent_id: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Inner join replacing ``child_key`` by the matching parent rows' ``parent_id``.
 
     Children without a parent, or with a NULL key, are dropped; a parent key
     listed twice doubles its children.  The output keeps the child's columns in
-    order, with ``child_key`` holding the parent's surrogate.
+    order, with ``child_key`` holding the parent's surrogate.  ``fits=True``
+    broadcasts the parent side; by default Spark chooses at runtime from the
+    measured size of the parent (an aggregation output).
     """
     side = parent.select(F.col(parent_key).alias("_swap_k"), F.col(parent_id).alias("_swap_v"))
-    side = bounded_broadcast(side, max_broadcast_rows)
+    if fits:
+        side = F.broadcast(side)
     joined = child.join(side, child[child_key] == side["_swap_k"], "inner")
     return joined.select(*[F.col("_swap_v").alias(c) if c == child_key else child[c] for c in child.columns])
 
@@ -62,6 +87,7 @@ def left_lookup(
     dim_key: str,
     values: Sequence[tuple[str, str]],
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Left join adding ``dim`` columns (``(dim_column, new_name)`` pairs) by key.
 
@@ -70,7 +96,7 @@ def left_lookup(
     """
     tag = "_lk_key"
     side = dim.select(F.col(dim_key).alias(tag), *[F.col(src).alias(dst) for src, dst in values]).where(F.col(tag).isNotNull())
-    side = bounded_broadcast(side, max_broadcast_rows)
+    side = bounded_broadcast(side, max_broadcast_rows, fits)
     key = F.col(fact_key) if isinstance(fact_key, str) else fact_key
     return fact.join(side, key == side[tag], "left").drop(tag)
 
@@ -81,6 +107,12 @@ def range_days(dim: DataFrame, start: str, end: str, day: str = "_day") -> DataF
     return valid.withColumn(day, F.explode(F.sequence(F.col(start), F.col(end))))
 
 
+def interval_side(dim: DataFrame, dim_key: str, start: str, end: str, values: Sequence[tuple[str, str]]) -> DataFrame:
+    """The lookup side of `interval_lookup`: one row per (key, day) of every range."""
+    days = range_days(dim.where(F.col(dim_key).isNotNull()), start, end, "_iv_day")
+    return days.select(F.col(dim_key).alias("_iv_k"), "_iv_day", *[F.col(src).alias(dst) for src, dst in values])
+
+
 def interval_lookup(
     fact: DataFrame,
     fact_key: Column,
@@ -91,15 +123,16 @@ def interval_lookup(
     end: str,
     values: Sequence[tuple[str, str]],
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fits: bool | None = None,
 ) -> DataFrame:
     """Left join to every ``dim`` row with an equal key whose closed date range holds the day.
 
     Every match is kept (this is not an as-of join).  A fact row with no match,
-    or a NULL key or day, gets one row of NULLs.
+    or a NULL key or day, gets one row of NULLs.  ``fits`` is the broadcast
+    verdict for the day-exploded ranges, if already known.
     """
-    days = range_days(dim.where(F.col(dim_key).isNotNull()), start, end, "_iv_day")
-    side = days.select(F.col(dim_key).alias("_iv_k"), "_iv_day", *[F.col(src).alias(dst) for src, dst in values])
-    side = bounded_broadcast(side, max_broadcast_rows)
+    side = interval_side(dim, dim_key, start, end, values)
+    side = bounded_broadcast(side, max_broadcast_rows, fits)
     cond = (fact_key == side["_iv_k"]) & (fact_day == side["_iv_day"])
     return fact.join(side, cond, "left").drop("_iv_k", "_iv_day")
 

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import bounded_broadcast
-
 
 def dense_rank_newest(df: DataFrame, partition: Sequence[str], order: Sequence[str], out: str = "ranking") -> DataFrame:
     """Rank rows within ``partition`` by ``order`` descending, NULLs last; ties share a rank."""
@@ -27,7 +25,8 @@ def flag_newest(df: DataFrame, partition: Sequence[str], order: Sequence[str], o
     Equal to ``dense_rank_newest(...) == 1`` with NULLs counting as the
     oldest, but computed as a grouped max joined back: the max is partially
     aggregated before the shuffle, so a partition key holding most rows never
-    lands whole in one task.
+    lands whole in one task.  The maxima are one row per key; adaptive
+    execution broadcasts them when their measured size is small.
     """
     newest = F.struct(*[F.col(c) for c in order])
     keys = list(partition)
@@ -37,5 +36,5 @@ def flag_newest(df: DataFrame, partition: Sequence[str], order: Sequence[str], o
     for k in keys:
         eq = F.col(k).eqNullSafe(F.col(f"_top_{k}"))
         cond = eq if cond is None else cond & eq
-    joined = df.join(bounded_broadcast(tops), cond, "left")
+    joined = df.join(tops, cond, "left")
     return joined.select(*df.columns, yes_no(newest.eqNullSafe(F.col("_newest"))).alias(out))

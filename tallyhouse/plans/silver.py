@@ -27,7 +27,15 @@ from tallyhouse.functions.names import normalize_column_names
 from tallyhouse.functions.stringify import stringify_inferred
 from tallyhouse.functions.text import trim_unicode
 from tallyhouse.operators.dedup import distinct_rows
-from tallyhouse.operators.joins import bridge, explode_tokens, interval_lookup, left_lookup, swap_key
+from tallyhouse.operators.joins import (
+    bridge,
+    explode_tokens,
+    fit_for_broadcast,
+    interval_lookup,
+    interval_side,
+    left_lookup,
+    swap_key,
+)
 from tallyhouse.operators.project import publish_columns, rename_columns
 from tallyhouse.operators.window import flag_newest
 from tallyhouse.specs import BRONZE_COLUMNS, SILVER_SCHEMAS
@@ -197,15 +205,20 @@ def transactions(lines: DataFrame, dims: KeyedDimensions) -> DataFrame:
     """The sales fact: typed lines with six natural keys swapped for surrogate keys.
 
     Never loses a line; a key matching several dimension rows repeats it.
+    Each lookup side is broadcast only when a bounded count proves it small
+    (all six counted in one job); larger ones are shuffle-joined, with skewed
+    keys split by adaptive execution.
     """
+    discount_days = interval_side(dims.discounts, "discount", "start_date", "end_date", [("id", "_discount_sid")])
+    fits = fit_for_broadcast([dims.customers, dims.products, dims.stores, dims.employees, dims.sizes, discount_days])
     t = sales_t1(lines)
-    t = left_lookup(t, dims.customers, "customer_id", "customer_id", [("id", "_customer_sid")])
-    t = left_lookup(t, dims.products, "product_id", "product_id", [("id", "_product_sid")])
-    t = left_lookup(t, dims.stores, "store_id", "store_id", [("id", "_store_sid")])
-    t = left_lookup(t, dims.employees, "employee_id", "employee_id", [("id", "_employee_sid")])
-    t = left_lookup(t, dims.sizes, "size", "size", [("id", "_size_sid")])
+    t = left_lookup(t, dims.customers, "customer_id", "customer_id", [("id", "_customer_sid")], fits=fits[0])
+    t = left_lookup(t, dims.products, "product_id", "product_id", [("id", "_product_sid")], fits=fits[1])
+    t = left_lookup(t, dims.stores, "store_id", "store_id", [("id", "_store_sid")], fits=fits[2])
+    t = left_lookup(t, dims.employees, "employee_id", "employee_id", [("id", "_employee_sid")], fits=fits[3])
+    t = left_lookup(t, dims.sizes, "size", "size", [("id", "_size_sid")], fits=fits[4])
     t = interval_lookup(t, F.col("rate"), calendar_day(F.col("date")), dims.discounts, "discount",
-                        "start_date", "end_date", [("id", "_discount_sid")])
+                        "start_date", "end_date", [("id", "_discount_sid")], fits=fits[5])
     return t.select(
         "invoice_id", "line",
         F.col("_customer_sid").alias("customer_id"),
