@@ -80,21 +80,19 @@ def plain_decimal_text(d: Column) -> Column:
     """Shortest text of a double, written without an exponent.
 
     Spark prints doubles the way Java does: plain between 1e-3 and 1e7, and as
-    ``1.0E-5`` outside.  The exponent form is rewritten by moving the decimal
-    point, so 1e-5 gives ``0.00001`` and 1e20 gives ``100000000000000000000.0``.
+    ``1.0E-5`` outside.  The exponent form is read back as an exact decimal
+    (its digits are already the shortest) and printed plainly, so 1e-5 gives
+    ``0.00001`` and 1e20 gives ``100000000000000000000.0``.  Magnitudes beyond
+    what a 38-digit decimal holds keep the exponent form.
     """
     s = d.cast("string")
-    pattern = r"^(-?)([0-9])[.]([0-9]+)E(-?[0-9]+)$"
-    sign = F.regexp_extract(s, pattern, 1)
-    digits_raw = F.concat(F.regexp_extract(s, pattern, 2), F.regexp_extract(s, pattern, 3))
-    digits = F.regexp_replace(digits_raw, "0+$", "")
-    point = F.regexp_extract(s, pattern, 4).cast("int") + F.lit(1)
-    n = F.length(digits)
-    below_one = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    whole = F.concat(sign, digits, F.repeat(F.lit("0"), point - n), F.lit(".0"))
-    middle = F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, n))
-    plain = F.when(point <= 0, below_one).when(point >= n, whole).otherwise(middle)
-    return F.when(s.rlike("E"), plain).otherwise(s)
+    # Each branch becomes text on its own: a CASE over two decimal types would
+    # widen both to one type and round the tiny values.
+    small, large = s.try_cast("decimal(38,37)"), s.try_cast("decimal(38,9)")
+    exact = F.when(F.abs(d) < 1, small.cast("string")).otherwise(large.cast("string"))
+    trimmed = F.regexp_replace(exact, "0+$", "")
+    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
+    return F.when(s.contains("E") & (exact.cast("double") == d), plain).otherwise(s)
 
 
 def rate_key(c: Column | str, label: str = "not a number") -> Column:

@@ -153,9 +153,16 @@ def keyed_employees(employees: DataFrame, stores_keyed: DataFrame, salt: str = "
     return with_surrogate_key(swapped, "employees", salt)
 
 
+DIMENSIONS = ("customers", "stores", "products", "sizes", "discounts", "employees")
+
+
 @dataclass
 class KeyedDimensions:
-    """Keyed stages: surrogate ``id`` plus the natural key the lookups need."""
+    """Keyed stages: surrogate ``id`` plus the natural key the lookups need.
+
+    ``bounds`` optionally maps a dimension to a DataFrame with at least as many
+    rows that is cheaper to count (its bronze table), for broadcast checks.
+    """
 
     customers: DataFrame
     stores: DataFrame
@@ -163,9 +170,13 @@ class KeyedDimensions:
     sizes: DataFrame
     discounts: DataFrame
     employees: DataFrame
+    bounds: dict[str, DataFrame] | None = None
 
     def as_dict(self) -> dict[str, DataFrame]:
-        return dict(self.__dict__)
+        return {name: getattr(self, name) for name in DIMENSIONS}
+
+    def bound(self, name: str) -> DataFrame:
+        return (self.bounds or {}).get(name, getattr(self, name))
 
 
 def keyed_dimensions(bronze: Mapping[str, DataFrame], salt: str = "") -> KeyedDimensions:
@@ -177,6 +188,8 @@ def keyed_dimensions(bronze: Mapping[str, DataFrame], salt: str = "") -> KeyedDi
         sizes=keyed_sizes(bronze["products"], salt),
         discounts=keyed_discounts(bronze["discounts"], salt),
         employees=keyed_employees(bronze["employees"], stores, salt),
+        # One keyed row per bronze row at most: counting the scan bounds the dimension.
+        bounds={name: bronze[name] for name in ("customers", "stores", "products")},
     )
 
 
@@ -210,7 +223,8 @@ def transactions(lines: DataFrame, dims: KeyedDimensions) -> DataFrame:
     keys split by adaptive execution.
     """
     discount_days = interval_side(dims.discounts, "discount", "start_date", "end_date", [("id", "_discount_sid")])
-    fits = fit_for_broadcast([dims.customers, dims.products, dims.stores, dims.employees, dims.sizes, discount_days])
+    fits = fit_for_broadcast([dims.bound("customers"), dims.bound("products"), dims.bound("stores"),
+                              dims.bound("employees"), dims.bound("sizes"), discount_days])
     t = sales_t1(lines)
     t = left_lookup(t, dims.customers, "customer_id", "customer_id", [("id", "_customer_sid")], fits=fits[0])
     t = left_lookup(t, dims.products, "product_id", "product_id", [("id", "_product_sid")], fits=fits[1])
