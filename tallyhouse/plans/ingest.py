@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tallyhouse.sinks.tables import write_table
+from tallyhouse.concurrency import DEFAULT_CONCURRENT_JOBS, run_all
+from tallyhouse.sinks.tables import create_table, ensure_namespace, write_table
 from tallyhouse.sources.bronze import table_path
 from tallyhouse.sources.csv import land_csv_folder
 from tallyhouse.sources.parquet import read_declared
@@ -28,16 +29,25 @@ def truncate_load(
     landing_folder: str,
     specs: Mapping[str, TableSpec],
     namespace_location: str | None = None,
+    max_jobs: int = DEFAULT_CONCURRENT_JOBS,
 ) -> DataFrame:
     """Replace each declared bronze table with its landed ``<table>.parquet``.
 
     Columns bind by name.  A file lacking a declared column fails that table's
-    load before anything is written, leaving the table as it was.  Returns
-    (table_name, row_count) per table, counted from the loaded tables.
+    load before anything is written, leaving the table as it was.  Tables load
+    as concurrent jobs.  Returns (table_name, row_count) per table, counted
+    from the loaded tables.
     """
-    for name, spec in specs.items():
+    for spec in {s.namespace: s for s in specs.values()}.values():
+        ensure_namespace(spark, spec.namespace, namespace_location)
+    for spec in specs.values():
+        create_table(spark, spec)
+
+    def load(name: str, spec: TableSpec) -> None:
         rows = read_declared(spark, table_path(landing_folder, name), spec.schema)
-        write_table(spark, rows, spec, mode="overwrite", namespace_location=namespace_location)
+        write_table(spark, rows, spec, mode="overwrite")
+
+    run_all([lambda n=n, s=s: load(n, s) for n, s in specs.items()], max_jobs)
     parts = [spark.table(spec.qualified).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
              .select(F.lit(name).alias("table_name"), "row_count") for name, spec in specs.items()]
     out = parts[0]

@@ -28,7 +28,7 @@ from tallyhouse.functions.casts import (
     is_valid_date,
     is_valid_datetime,
     is_valid_double,
-    rate_key,
+    plain_decimal_text,
 )
 from tallyhouse.functions.names import normalize_column_names
 from tallyhouse.operators.dedup import distinct_rows
@@ -140,7 +140,8 @@ def _natural_key(table: str, df: DataFrame) -> tuple[Column, list[Column]]:
     if table == "invoice_lines":
         parts = [F.col("invoice_id"), F.col("line")]
     elif table == "discounts":
-        parts = [rate_key(F.col("discont")), F.col("start"), F.col("end")]
+        # The report never fails: a rate that is not a number has no key and is skipped.
+        parts = [plain_decimal_text(double_or_null(F.col("discont"))), F.col("start"), F.col("end")]
     else:
         parts = [F.col(df.columns[0])]
     return F.concat_ws("|", *parts), parts

@@ -101,14 +101,18 @@ def write_table(
     mode: str = "append",
     load_day: str | None = None,
     namespace_location: str | None = None,
+    replace: str = "table",
 ) -> None:
     """Create the table if absent, then append or replace its rows.
 
-    ``mode="overwrite"`` replaces the whole table, or, under dynamic partition
-    overwrite, only the days the new rows hold.
+    ``mode="overwrite"`` replaces the whole table (``replace="table"``) or only
+    the day partitions the new rows hold (``replace="partitions"``), whatever
+    the session's partition-overwrite setting.
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")
+    if replace not in ("table", "partitions"):
+        raise ValueError(f"replace must be 'table' or 'partitions', not {replace!r}")
     create_table(spark, spec, namespace_location)
     rows = conform_rows(df, spec, load_day)
     if spec.clustering:
@@ -116,7 +120,9 @@ def write_table(
     elif spec.partitioning is not None:
         rows = rows.hint("rebalance", PARTITION_COLUMN)
     table_cols = spark.table(spec.qualified).columns
-    rows.select(*[_q(c) for c in table_cols]).write.insertInto(spec.qualified, overwrite=(mode == "overwrite"))
+    scope = "dynamic" if replace == "partitions" else "static"
+    writer = rows.select(*[_q(c) for c in table_cols]).write.option("partitionOverwriteMode", scope)
+    writer.insertInto(spec.qualified, overwrite=(mode == "overwrite"))
 
 
 def write_partitioned_by_day(df: DataFrame, path: str, ts_column: str | None = None, load_day: str | None = None,

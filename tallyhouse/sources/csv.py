@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from tallyhouse.concurrency import DEFAULT_CONCURRENT_JOBS, run_all
 from tallyhouse.sources.files import list_entries
 
 LANDED_SCHEMA = StructType([
@@ -58,19 +59,25 @@ def land_csv_folder(
     csv_folder: str,
     parquet_folder: str,
     multi_line: bool | Mapping[str, bool] = True,
+    max_jobs: int = DEFAULT_CONCURRENT_JOBS,
 ) -> DataFrame:
     """Convert every ``*.csv`` directly in ``csv_folder`` to ``<parquet_folder>/<stem>.parquet``.
 
     Other files and subfolders are ignored.  A missing input folder raises; a
-    missing output folder is created.  Returns (table_name, row_count,
-    column_names), one row per file written.
+    missing output folder is created.  Files are landed as concurrent jobs.
+    Returns (table_name, row_count, column_names), one row per file written.
     """
-    landed = []
+    tasks = []
     for entry in list_entries(spark, csv_folder):
         if entry.is_dir or not entry.name.endswith(".csv"):
             continue
         stem = entry.name[: -len(".csv")]
         ml = multi_line.get(stem, True) if isinstance(multi_line, Mapping) else multi_line
-        rows, cols = land_csv(spark, entry.path, f"{parquet_folder.rstrip('/')}/{stem}.parquet", ml)
-        landed.append((stem, rows, cols))
-    return spark.createDataFrame(landed, LANDED_SCHEMA)
+        target = f"{parquet_folder.rstrip('/')}/{stem}.parquet"
+
+        def task(path=entry.path, target=target, ml=ml, stem=stem):
+            rows, cols = land_csv(spark, path, target, ml)
+            return stem, rows, cols
+
+        tasks.append(task)
+    return spark.createDataFrame(run_all(tasks, max_jobs), LANDED_SCHEMA)

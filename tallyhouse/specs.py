@@ -116,8 +116,21 @@ SILVER_TABLES: tuple[str, ...] = (
 )
 
 
-def silver_specs(namespace: str = "silver") -> dict[str, TableSpec]:
-    return {name: TableSpec(name, namespace, SILVER_SCHEMAS[name]) for name in SILVER_TABLES}
+Layout = tuple[Partitioning | None, tuple[str, ...]]
+
+# A layout for large warehouses: the fact partitioned by sale day, clustered by
+# store then customer, so day filters prune partitions and store filters skip files.
+FACT_BY_DAY: dict[str, Layout] = {"transactions": (Partitioning("TIME", "date"), ("store_id", "customer_id"))}
+
+
+def silver_specs(namespace: str = "silver", layouts: dict[str, Layout] | None = None) -> dict[str, TableSpec]:
+    """Silver table specs; ``layouts`` maps a table to (partitioning, clustering columns)."""
+    layouts = layouts or {}
+    out = {}
+    for name in SILVER_TABLES:
+        partitioning, clustering = layouts.get(name, (None, ()))
+        out[name] = TableSpec(name, namespace, SILVER_SCHEMAS[name], partitioning, tuple(clustering))
+    return out
 
 
 RECONCILIATION_SCHEMA = typed_schema([
