@@ -24,6 +24,7 @@ from tallyhouse.functions.stringify import stringify_inferred
 from tallyhouse.functions.text import split_literal, trim_unicode
 from tallyhouse.operators.dedup import distinct_rows
 from tallyhouse.operators.joins import bridge, explode_tokens, interval_lookup, left_lookup, swap_key
+from tallyhouse.operators.partitioning import spread_thin_input
 from tallyhouse.operators.project import publish_columns
 from tallyhouse.operators.window import dense_rank_newest, yes_no
 from tallyhouse.plans import reports, silver
@@ -98,7 +99,7 @@ def silver_values_inferred(spark: SparkSession, folder: str) -> DataFrame:
 def sale_discount_match(spark: SparkSession, folder: str) -> DataFrame:
     """Which promotion applied to each sale: every campaign of the sale's rate holding its day."""
     b = _bronze(spark, folder, "invoice_lines", "discounts")
-    lines = silver.conform(b["invoice_lines"], silver.SALES)
+    lines = silver.conform(spread_thin_input(b["invoice_lines"]), silver.SALES)
     t = lines.select(
         "invoice_id",
         strict_bigint("line").alias("line"),
@@ -217,7 +218,7 @@ def sales_key_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines with five natural keys swapped by left lookups (no discount)."""
     b = _bronze(spark, folder)
     dims = silver.keyed_dimensions(b)
-    t = silver.conform(b["invoice_lines"], silver.SALES).select(
+    t = silver.conform(spread_thin_input(b["invoice_lines"]), silver.SALES).select(
         "invoice_id", "line", "customer_id", "product_id", "size", "store_id", "employee_id")
     t = left_lookup(t, dims.employees, "employee_id", "employee_id", [("id", "_employee_sid")])
     t = left_lookup(t, dims.sizes, "size", "size", [("id", "_size_sid")])
@@ -233,7 +234,7 @@ def sales_key_lookups(spark: SparkSession, folder: str) -> DataFrame:
 def sales_discount_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines matched to every discount id of their rate whose range holds the day."""
     b = _bronze(spark, folder, "invoice_lines", "discounts")
-    lines = silver.conform(b["invoice_lines"], silver.SALES)
+    lines = silver.conform(spread_thin_input(b["invoice_lines"]), silver.SALES)
     t = lines.select("invoice_id", "line", "date", strict_double("discount").alias("_rate"),
                      calendar_day(strict_datetime("date")).alias("_day"))
     matched = interval_lookup(t, F.col("_rate"), F.col("_day"), silver.keyed_discounts(b["discounts"]), "discount",

@@ -27,6 +27,7 @@ from tallyhouse.functions.names import normalize_column_names
 from tallyhouse.functions.stringify import stringify_inferred
 from tallyhouse.functions.text import trim_unicode
 from tallyhouse.operators.dedup import distinct_rows
+from tallyhouse.operators.partitioning import spread_thin_input
 from tallyhouse.operators.joins import (
     bridge,
     explode_tokens,
@@ -85,7 +86,7 @@ def discounts_t1(discounts: DataFrame) -> DataFrame:
 
 def sales_t1(lines: DataFrame) -> DataFrame:
     """Typed invoice lines: the fact's columns before the key lookups, plus ``size`` and ``rate``."""
-    t = conform(lines, SALES)
+    t = conform(spread_thin_input(lines), SALES)
     return t.select(
         "invoice_id",
         strict_bigint("line", "invoice_lines.line").alias("line"),
