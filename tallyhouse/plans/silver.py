@@ -29,6 +29,7 @@ from tallyhouse.functions.text import trim_unicode
 from tallyhouse.operators.dedup import distinct_rows
 from tallyhouse.operators.partitioning import spread_thin_input
 from tallyhouse.operators.joins import (
+    DEFAULT_BROADCAST_ROWS,
     bridge,
     explode_tokens,
     fit_for_broadcast,
@@ -215,7 +216,7 @@ def product_size(products: DataFrame, products_keyed: DataFrame, sizes_keyed: Da
     return distinct_rows(resolved)
 
 
-def transactions(lines: DataFrame, dims: KeyedDimensions) -> DataFrame:
+def transactions(lines: DataFrame, dims: KeyedDimensions, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """The sales fact: typed lines with six natural keys swapped for surrogate keys.
 
     Never loses a line; a key matching several dimension rows repeats it.
@@ -225,7 +226,7 @@ def transactions(lines: DataFrame, dims: KeyedDimensions) -> DataFrame:
     """
     discount_days = interval_side(dims.discounts, "discount", "start_date", "end_date", [("id", "_discount_sid")])
     fits = fit_for_broadcast([dims.bound("customers"), dims.bound("products"), dims.bound("stores"),
-                              dims.bound("employees"), dims.bound("sizes"), discount_days])
+                              dims.bound("employees"), dims.bound("sizes"), discount_days], max_broadcast_rows)
     t = sales_t1(lines)
     t = left_lookup(t, dims.customers, "customer_id", "customer_id", [("id", "_customer_sid")], fits=fits[0])
     t = left_lookup(t, dims.products, "product_id", "product_id", [("id", "_product_sid")], fits=fits[1])

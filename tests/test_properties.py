@@ -80,3 +80,39 @@ def test_interval_match_keeps_every_overlapping_range(spark):
     shuffled = interval_lookup(fact, F.col("rate"), F.col("day"), dim, "rate", "s", "e", [("name", "name")],
                                fits=False)
     assert sorted((r["n"], r["name"]) for r in shuffled.collect()) == got
+
+
+def test_shuffle_joined_fact_equals_broadcast_fact(spark, bronze):
+    dims = silver.keyed_dimensions(bronze)
+    broadcast = silver.transactions(bronze["invoice_lines"], dims)
+    expected = broadcast.collect()
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        shuffled = silver.transactions(bronze["invoice_lines"], dims, max_broadcast_rows=0)
+        plan = shuffled._jdf.queryExecution().sparkPlan().toString()
+        got = shuffled.collect()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
+
+
+def test_hot_key_lookup_is_exact(spark):
+    from tallyhouse.operators.joins import left_lookup
+
+    # A third of the lines share one key, as a walk-in account would.
+    fact = spark.range(3000).select(F.when(F.col("id") % 3 == 0, F.lit("7")).otherwise(
+        F.concat(F.lit("c"), (F.col("id") % 97).cast("string"))).alias("k"), F.col("id"))
+    dim = spark.createDataFrame([("7", "walk-in"), ("7", "walk-in again"), ("5", "five")], "k string, v string")
+    for fits in (True, False):
+        out = left_lookup(fact, dim, "k", "k", [("v", "v")], fits=fits)
+        counts = {r["v"]: r["count"] for r in out.groupBy("v").count().collect()}
+        assert counts["walk-in"] == 1000 and counts["walk-in again"] == 1000
+        assert out.count() == 4000 and "five" not in counts
