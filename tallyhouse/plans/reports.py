@@ -32,8 +32,8 @@ from tallyhouse.functions.casts import (
 )
 from tallyhouse.functions.names import normalize_column_names
 from tallyhouse.operators.dedup import distinct_rows
-from tallyhouse.operators.joins import bounded_broadcast, range_days
-from tallyhouse.plans.silver import SALES, KeyedDimensions, discounts_t1, keyed_dimensions
+from tallyhouse.operators.joins import fit_for_broadcast, range_days
+from tallyhouse.plans.silver import SALES, KeyedDimensions, discounts_t1, keyed_dimensions, sales_t1
 
 # Columns the silver build casts, with the rule each must pass.
 CAST_RULES: dict[str, list[tuple[str, str]]] = {
@@ -95,6 +95,7 @@ def orphan_key_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions | N
 
     Lines are first counted per key text (map-side partial counts), so the
     anti-joins see one row per distinct key, however skewed the sales are.
+    Known-key sides are broadcast when one bounded count job proves them small.
     """
     dims = dims or keyed_dimensions(bronze)
     lines = normalize_column_names(bronze[SALES])
@@ -104,32 +105,34 @@ def orphan_key_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions | N
                 .agg(F.count(F.lit(1)).alias("n")))
 
     def known(dim: DataFrame, col: str) -> DataFrame:
-        return bounded_broadcast(dim.select(F.col(col).alias("known")).where(F.col("known").isNotNull()).distinct())
+        return dim.select(F.col(col).alias("known")).where(F.col("known").isNotNull()).distinct()
 
-    parts = [
-        _unmatched(counted("customer_id"), known(dims.customers, "customer_id"), "customer"),
-        _unmatched(counted("product_id"), known(dims.products, "product_id"), "product"),
-        _unmatched(counted("size"), known(dims.sizes, "size"), "size"),
-    ]
+    lookups = [("customer", "customer_id", "customers"), ("product", "product_id", "products"),
+               ("size", "size", "sizes"), ("store", "store_id", "stores"), ("employee", "employee_id", "employees")]
+    sides = [known(getattr(dims, dim), col) for _, col, dim in lookups]
+    campaign_days = range_days(dims.discounts.select("discount", "start_date", "end_date"), "start_date", "end_date", "cday")
+    campaign_days = campaign_days.select(F.col("discount").alias("crate"), "cday").distinct()
+    fits = fit_for_broadcast([dims.bound(dim) for _, _, dim in lookups] + [campaign_days])
+    sides = [F.broadcast(side) if fit else side for side, fit in zip(sides, fits)]
+    if fits[-1]:
+        campaign_days = F.broadcast(campaign_days)
+
+    parts = [_unmatched(counted(col), side, name) for (name, col, _), side in zip(lookups, sides)]
     # Discount: count lines per (rate text, day); a group is matched when a
     # campaign of the same numeric rate holds the day.
     per_day = (lines.where(F.col("discount").isNotNull())
                .groupBy(F.col("discount").alias("key"), calendar_day(datetime_or_null("date")).alias("day"))
                .agg(F.count(F.lit(1)).alias("n")))
-    campaign_days = range_days(dims.discounts.select("discount", "start_date", "end_date"), "start_date", "end_date", "cday")
-    campaign_days = bounded_broadcast(campaign_days.select(F.col("discount").alias("crate"), "cday").distinct())
-    matched = per_day.join(
+    unmatched = per_day.join(
         campaign_days,
         (double_or_null(per_day["key"]) == campaign_days["crate"]) & (per_day["day"] == campaign_days["cday"]),
         "left_anti",
     )
-    parts.append(matched.agg(
+    parts.append(unmatched.agg(
         F.lit("discount").alias("lookup"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("unmatched_rows"),
         F.countDistinct("key").cast("bigint").alias("unmatched_keys"),
     ))
-    parts.append(_unmatched(counted("store_id"), known(dims.stores, "store_id"), "store"))
-    parts.append(_unmatched(counted("employee_id"), known(dims.employees, "employee_id"), "employee"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -212,28 +215,24 @@ def fact_fanout_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions |
     counts per key come from small grouped counts of each dimension, joined to
     the lines; the multiplied fact itself is never built.
     """
-    from tallyhouse.plans.silver import sales_t1
-
     dims = dims or keyed_dimensions(bronze)
     t = sales_t1(bronze[SALES]).where(F.col("invoice_id").isNotNull() & F.col("line").isNotNull())
 
     def counts(dim: DataFrame, col: str, name: str) -> DataFrame:
-        c = dim.where(F.col(col).isNotNull()).groupBy(F.col(col).alias(f"_{name}_k")).agg(
+        return dim.where(F.col(col).isNotNull()).groupBy(F.col(col).alias(f"_{name}_k")).agg(
             F.count(F.lit(1)).alias(f"_{name}_n"))
-        return bounded_broadcast(c)
-
-    for dim, fact_col, dim_col, name in (
-        (dims.customers, "customer_id", "customer_id", "c"),
-        (dims.products, "product_id", "product_id", "p"),
-        (dims.stores, "store_id", "store_id", "s"),
-        (dims.employees, "employee_id", "employee_id", "e"),
-        (dims.sizes, "size", "size", "z"),
-    ):
-        side = counts(dim, dim_col, name)
-        t = t.join(side, t[fact_col] == side[f"_{name}_k"], "left").drop(f"_{name}_k")
+
+    lookups = [("customers", "customer_id", "customer_id", "c"), ("products", "product_id", "product_id", "p"),
+               ("stores", "store_id", "store_id", "s"), ("employees", "employee_id", "employee_id", "e"),
+               ("sizes", "size", "size", "z")]
+    sides = [counts(getattr(dims, dim), dim_col, name) for dim, _, dim_col, name in lookups]
     campaign_days = range_days(dims.discounts, "start_date", "end_date", "_d_day")
-    dcount = bounded_broadcast(campaign_days.groupBy(F.col("discount").alias("_d_k"), "_d_day").agg(
-        F.count(F.lit(1)).alias("_d_n")))
+    dcount = campaign_days.groupBy(F.col("discount").alias("_d_k"), "_d_day").agg(F.count(F.lit(1)).alias("_d_n"))
+    fits = fit_for_broadcast([dims.bound(dim) for dim, _, _, _ in lookups] + [dcount])
+    for (dim, fact_col, _, name), side, fit in zip(lookups, sides, fits):
+        side = F.broadcast(side) if fit else side
+        t = t.join(side, t[fact_col] == side[f"_{name}_k"], "left").drop(f"_{name}_k")
+    dcount = F.broadcast(dcount) if fits[-1] else dcount
     t = t.join(dcount, (t["rate"] == dcount["_d_k"]) & (calendar_day(t["date"]) == dcount["_d_day"]), "left")
     fan = F.lit(1).cast("bigint")
     for name in ("c", "p", "s", "e", "z", "d"):
