@@ -9,9 +9,22 @@ from pyspark.sql import functions as F
 
 
 def dense_rank_newest(df: DataFrame, partition: Sequence[str], order: Sequence[str], out: str = "ranking") -> DataFrame:
-    """Rank rows within ``partition`` by ``order`` descending, NULLs last; ties share a rank."""
+    """Rank rows within ``partition`` by ``order`` descending, NULLs last; ties share a rank.
+
+    A dense rank depends only on the distinct (partition, order) values, so
+    those are ranked (a partially aggregated distinct, small even when one
+    partition key holds most rows) and the ranks joined back to every row.
+    """
+    keys = [*partition, *order]
+    distinct_keys = df.select(*keys).distinct()
     w = Window.partitionBy(*partition).orderBy(*[F.col(c).desc_nulls_last() for c in order])
-    return df.withColumn(out, F.dense_rank().over(w).cast("bigint"))
+    ranked = distinct_keys.select(*[F.col(c).alias(f"_rk_{c}") for c in keys],
+                                  F.dense_rank().over(w).cast("bigint").alias(out))
+    cond = None
+    for c in keys:
+        eq = F.col(c).eqNullSafe(F.col(f"_rk_{c}"))
+        cond = eq if cond is None else cond & eq
+    return df.join(ranked, cond, "left").select(*df.columns, out)
 
 
 def yes_no(condition: Column, yes: str = "Y", no: str = "N") -> Column:
