@@ -21,7 +21,12 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
     """
     if df.isStreaming:
         return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) cannot tell; leave the input as it is.
+        return df
+    if splits * 2 <= target:
         return df.repartition(target)
     return df
