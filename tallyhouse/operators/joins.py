@@ -158,13 +158,14 @@ def bridge(
     dim_id: str = "id",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Resolve both halves of natural-key pairs to surrogate keys with two inner joins."""
-    left = bounded_broadcast(
-        left_dim.select(F.col(left_dim_key).alias("_bl_k"), F.col(dim_id).alias("_bl_v")), max_broadcast_rows
-    )
-    right = bounded_broadcast(
-        right_dim.select(F.col(right_dim_key).alias("_br_k"), F.col(dim_id).alias("_br_v")), max_broadcast_rows
-    )
+    """Resolve both halves of natural-key pairs to surrogate keys with two inner joins.
+
+    Both dimension sides are size-checked in one job and broadcast when small.
+    """
+    left = left_dim.select(F.col(left_dim_key).alias("_bl_k"), F.col(dim_id).alias("_bl_v"))
+    right = right_dim.select(F.col(right_dim_key).alias("_br_k"), F.col(dim_id).alias("_br_v"))
+    left_fits, right_fits = fit_for_broadcast([left, right], max_broadcast_rows)
+    left, right = bounded_broadcast(left, fits=left_fits), bounded_broadcast(right, fits=right_fits)
     step = pairs.join(left, pairs[left_key] == left["_bl_k"], "inner")
     step = step.join(right, step[right_key] == right["_br_k"], "inner")
     return step.select(F.col("_bl_v").alias(left_out), F.col("_br_v").alias(right_out))

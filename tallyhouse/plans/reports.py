@@ -53,9 +53,6 @@ VALIDATORS = {
     "datetime": is_valid_datetime,
 }
 
-REPORT_SCHEMA = "table_name string, column_name string, value string, rows bigint"
-
-
 def bronze_cast_check(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """One row per (table, column, value) that breaks its cast rule, with its row count.
 
