@@ -12,7 +12,9 @@ row, plus the row's copy number among identical rows, shaped as a lower-case
 
 Identical rows are numbered by collapsing them with a grouped count (partially
 aggregated before the shuffle, so a hot group costs one row per map task) and
-regenerating the copies with ``explode(sequence(1, n))``.
+regenerating the copies with ``explode(sequence(1, n))``.  A group with more
+than a chunk of copies is first cut into chunks that are spread over the
+cluster, so no single task regenerates a hot group alone.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 COPY_COLUMN = "_copy"
+COPIES_PER_TASK = 1_000_000
 
 
 def key_part(c: Column) -> Column:
@@ -52,11 +55,26 @@ def surrogate_key(entity: str, salt: str, columns: Sequence[Column], copy: Colum
     return uuid_shape(key_digest(entity, salt, columns, copy))
 
 
-def number_copies(df: DataFrame) -> DataFrame:
-    """Give each row its copy number among rows identical to it (1..n)."""
+def number_copies(df: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Give each row its copy number among rows identical to it (1..n).
+
+    Groups of at most ``copies_per_task`` copies are regenerated where they were
+    counted.  Larger groups become one row per chunk of copies; those rows are
+    hash-partitioned across the cluster before each chunk is regenerated.
+    """
     cols = df.columns
+    copies, chunk = F.col("_copies"), F.lit(copies_per_task).cast("bigint")
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    return counted.select(*cols, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias(COPY_COLUMN))
+    small = counted.where(copies <= chunk).select(
+        *cols, F.explode(F.sequence(F.lit(1).cast("bigint"), copies)).alias(COPY_COLUMN))
+    chunks = counted.where(copies > chunk).select(
+        *cols, "_copies", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((copies - 1) / chunk))).alias("_chunk"))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    spread = chunks.repartition(max(parallelism, 1), "_chunk", *cols)
+    first = F.col("_chunk") * chunk + 1
+    last = F.least(copies, (F.col("_chunk") + 1) * chunk)
+    large = spread.select(*cols, F.explode(F.sequence(first, last)).alias(COPY_COLUMN))
+    return small.unionByName(large)
 
 
 def with_surrogate_key(

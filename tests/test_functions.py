@@ -140,3 +140,14 @@ def test_stringify_inferred_rules(spark):
         ("2", "501", "nan", "0.0", "False", "nan"),
         ("3", "77", "3.0", "0.25", "nan", "x\ny"),
     ]
+
+
+def test_hot_groups_are_numbered_in_chunks_exactly(spark):
+    from tallyhouse.functions.keys import number_copies
+
+    # One row repeated 25 times, another 3 times, and a unique row; chunks of 4 copies.
+    rows = [("hot", 1)] * 25 + [("warm", 2)] * 3 + [("cold", None)]
+    df = spark.createDataFrame(rows, "k string, v int").repartition(3)
+    got = sorted((r["k"], r["_copy"]) for r in number_copies(df, copies_per_task=4).collect())
+    want = sorted([("hot", i) for i in range(1, 26)] + [("warm", i) for i in range(1, 4)] + [("cold", 1)])
+    assert got == want
