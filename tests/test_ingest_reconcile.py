@@ -109,6 +109,7 @@ def test_reconciliation_cases(spark):
 
 def test_count_files_gives_null_for_unreadable(spark, scratch):
     spark.range(3).write.parquet(f"{scratch}/landing/a.parquet")
+    # A deliberately corrupt file, made up for the test.
     write(local(f"{scratch}/landing/broken.parquet"), "not parquet\n")
     write(local(f"{scratch}/landing/notes.txt"), "x\n")
     got = {r["table_name"]: r["row_count"] for r in reconcile.count_parquet_files(spark, f"{scratch}/landing").collect()}

@@ -1,4 +1,4 @@
-"""The silver build on a handful of rows whose results are worked out by hand.
+"""The silver build on a handful of rows, made up for the test, whose results are worked out by hand.
 
 Rows cover ties, overlapping ranges, inclusive bounds, orphans, duplicate keys,
 rate spellings, untrimmed and empty size tokens.  Columns that affect no join
