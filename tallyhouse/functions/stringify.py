@@ -14,11 +14,14 @@ value for value rewrite raw text the same way:
 * any other column keeps its text.
 
 The verdict per column comes from one distributed aggregation returning one
-row of booleans; the rewrite is then a projection.
+row of booleans (one job for any number of tables); the rewrite is then a
+projection.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,16 +48,18 @@ def _flags(c: Column) -> list[Column]:
     ]
 
 
-def stringify_inferred(df: DataFrame) -> DataFrame:
-    """Rewrite every text column of ``df`` as described in the module docstring."""
-    cols = df.columns
+def _verdict_row(df: DataFrame) -> DataFrame:
+    """One row holding every column's four flags, as JSON text keyed f<column>_<flag>."""
     aggs = []
-    for i, name in enumerate(cols):
+    for i, name in enumerate(df.columns):
         aggs.extend(f.alias(f"f{i}_{j}") for j, f in enumerate(_flags(F.col(name))))
-    verdict = df.agg(*aggs).first()
+    return df.agg(*aggs).select(F.to_json(F.struct("*")).alias("verdict"))
+
+
+def _rewrite(df: DataFrame, verdict: dict) -> DataFrame:
     out = []
-    for i, name in enumerate(cols):
-        any_missing, all_int, all_num, all_bool = (verdict[f"f{i}_{j}"] for j in range(4))
+    for i, name in enumerate(df.columns):
+        any_missing, all_int, all_num, all_bool = (verdict.get(f"f{i}_{j}") for j in range(4))
         c = F.col(name)
         missing = is_missing(c)
         if not any_missing and all_int:
@@ -67,3 +72,19 @@ def stringify_inferred(df: DataFrame) -> DataFrame:
             printed = c
         out.append(F.when(missing, F.lit("nan")).otherwise(printed).alias(name))
     return df.select(*out)
+
+
+def stringify_inferred(df: DataFrame) -> DataFrame:
+    """Rewrite every text column of ``df`` as described in the module docstring."""
+    return stringify_inferred_tables({"t": df})["t"]
+
+
+def stringify_inferred_tables(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """`stringify_inferred` for several tables, judging all of them in one Spark job."""
+    names = list(tables)
+    parts = [_verdict_row(tables[n]).select(F.lit(n).alias("table"), "verdict") for n in names]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    verdicts = {r["table"]: json.loads(r["verdict"]) for r in union.collect()}
+    return {n: _rewrite(tables[n], verdicts[n]) for n in names}

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.casts import calendar_day, strict_bigint, strict_date, strict_datetime, strict_double
 from tallyhouse.functions.keys import with_surrogate_key
 from tallyhouse.functions.names import normalize_column_names
-from tallyhouse.functions.stringify import stringify_inferred
+from tallyhouse.functions.stringify import stringify_inferred_tables
 from tallyhouse.functions.text import trim_unicode
 from tallyhouse.operators.dedup import distinct_rows
 from tallyhouse.operators.partitioning import spread_thin_input
@@ -250,7 +250,7 @@ def transactions(lines: DataFrame, dims: KeyedDimensions, max_broadcast_rows: in
 
 def with_inferred_values(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Bronze rewritten as a type-inferring landing step prints it (see `stringify_inferred`)."""
-    return {name: stringify_inferred(df) for name, df in bronze.items()}
+    return stringify_inferred_tables(dict(bronze))
 
 
 def build_silver(bronze: Mapping[str, DataFrame], salt: str = "", dims: KeyedDimensions | None = None) -> dict[str, DataFrame]:
