@@ -1,7 +1,8 @@
 """Command line: run one warehouse stage on the current Spark cluster.
 
     python -m tallyhouse ingest    --extracts DIR --landing DIR [--namespace bronze]
-    python -m tallyhouse silver    --bronze DIR --run-id ID [--namespace silver] [--append] [--fact-by-day]
+    python -m tallyhouse silver    (--bronze DIR | --bronze-namespace NS) --run-id ID [--namespace silver]
+                                   [--append] [--fact-by-day]
     python -m tallyhouse reconcile --landing DIR --run-id ID --run-time 'YYYY-MM-DD HH:MM:SS'
                                    [--bronze-namespace bronze] [--log-namespace reconcile]
     python -m tallyhouse report    NAME --bronze DIR --out DIR
@@ -31,7 +32,9 @@ def parser() -> argparse.ArgumentParser:
     ingest.add_argument("--namespace", default="bronze")
 
     silver = sub.add_parser("silver", help="build and publish the eight silver tables")
-    silver.add_argument("--bronze", required=True, help="folder of <table>.parquet bronze extracts")
+    source = silver.add_mutually_exclusive_group(required=True)
+    source.add_argument("--bronze", help="folder of <table>.parquet bronze extracts")
+    source.add_argument("--bronze-namespace", help="catalog namespace holding the loaded bronze tables")
     silver.add_argument("--run-id", required=True)
     silver.add_argument("--namespace", default="silver")
     silver.add_argument("--append", action="store_true", help="append a full copy instead of replacing")
@@ -65,10 +68,14 @@ def main(argv: list[str] | None = None) -> int:
         bronze_ingest(spark, args.extracts, args.landing, bronze_specs(args.namespace)).show(truncate=False)
     elif args.stage == "silver":
         from tallyhouse.plans.publish import silver_build
-        from tallyhouse.sources.bronze import read_bronze
+        from tallyhouse.sources.bronze import read_bronze, read_bronze_tables
         from tallyhouse.specs import FACT_BY_DAY
 
-        counts = silver_build(spark, read_bronze(spark, args.bronze), args.namespace, run_id=args.run_id,
+        if args.bronze:
+            bronze = read_bronze(spark, args.bronze)
+        else:
+            bronze = read_bronze_tables(spark, args.bronze_namespace)
+        counts = silver_build(spark, bronze, args.namespace, run_id=args.run_id,
                               mode="append" if args.append else "overwrite",
                               layouts=FACT_BY_DAY if args.fact_by_day else None)
         counts.show(truncate=False)

@@ -21,3 +21,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_bronze(spark: SparkSession, folder: str, names: Iterable[str] = BRONZE_TABLES) -> dict[str, DataFrame]:
     """The bronze tables of a folder, by name.  Nothing is read until an action runs."""
     return {name: read_table(spark, folder, name) for name in names}
+
+
+def read_bronze_tables(spark: SparkSession, namespace: str, names: Iterable[str] = BRONZE_TABLES) -> dict[str, DataFrame]:
+    """The loaded bronze tables of a catalog namespace, by name."""
+    return {name: spark.table(f"`{namespace}`.`{name}`") for name in names}
