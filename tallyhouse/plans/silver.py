@@ -253,10 +253,16 @@ def with_inferred_values(bronze: Mapping[str, DataFrame]) -> dict[str, DataFrame
     return stringify_inferred_tables(dict(bronze))
 
 
-def build_silver(bronze: Mapping[str, DataFrame], salt: str = "", dims: KeyedDimensions | None = None) -> dict[str, DataFrame]:
+def build_silver(
+    bronze: Mapping[str, DataFrame],
+    salt: str = "",
+    dims: KeyedDimensions | None = None,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> dict[str, DataFrame]:
     """All eight silver tables, lazily, in publish order.
 
     Pass ``dims`` to build from keyed stages that were already written.
+    ``max_broadcast_rows`` bounds the lookup sides the fact may broadcast.
     """
     dims = dims or keyed_dimensions(bronze, salt)
     return {
@@ -267,5 +273,5 @@ def build_silver(bronze: Mapping[str, DataFrame], salt: str = "", dims: KeyedDim
         "discounts": published("discounts", dims.discounts),
         "employees": published("employees", dims.employees),
         "product_size": product_size(bronze["products"], dims.products, dims.sizes),
-        "transactions": transactions(bronze[SALES], dims),
+        "transactions": transactions(bronze[SALES], dims, max_broadcast_rows),
     }
