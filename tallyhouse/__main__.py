@@ -56,7 +56,9 @@ def parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> int:
     args = parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"tallyhouse-{args.stage}").getOrCreate()
+    # Batch stages need no web UI; a cluster's own settings still apply to an existing session.
+    spark = (SparkSession.builder.appName(f"tallyhouse-{args.stage}")
+             .config("spark.ui.enabled", "false").getOrCreate())
 
     from tallyhouse.session import apply_recommended_conf
 
