@@ -61,7 +61,7 @@ def bronze_ingest(
     csv_folder: str,
     landing_folder: str,
     specs: Mapping[str, TableSpec],
-    multi_line: bool | Mapping[str, bool] = True,
+    multi_line: bool | str | Mapping[str, bool | str] = "auto",
     namespace_location: str | None = None,
 ) -> DataFrame:
     """Land every CSV of a folder, then truncate-load each declared table found among them.

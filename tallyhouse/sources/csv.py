@@ -5,9 +5,11 @@ quoted fields.  Values stay exactly as written (no trimming, no type
 inference, leading zeros kept); an empty field, quoted or not, is NULL.
 
 ``multi_line=True`` lets a quoted field hold line breaks, at the price of one
-task per file (a record may straddle any byte offset).  Turn it off for large
-extracts known to hold one record per line: Spark then splits each file into
-many tasks.
+task per file (a record may straddle any byte offset); ``False`` lets Spark
+split each file across many tasks.  The default, ``"auto"``, decides per file:
+quotes inside fields are doubled, so a quoted field spans a line break exactly
+when some physical line holds an odd number of quote characters.  A parallel
+text scan that stops at the first such line settles it.
 """
 
 from __future__ import annotations
@@ -28,8 +30,27 @@ LANDED_SCHEMA = StructType([
 ])
 
 
-def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+MultiLine = bool | str
+
+
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted field of the CSV at ``path`` holds a line break."""
+    lines = spark.read.text(path)
+    quotes = F.length("value") - F.length(F.regexp_replace("value", '"', ""))
+    return not lines.where(quotes % 2 == 1).isEmpty()
+
+
+def resolve_multi_line(spark: SparkSession, path: str, multi_line: MultiLine) -> bool:
+    if multi_line == "auto":
+        return has_quoted_line_breaks(spark, path)
+    if isinstance(multi_line, bool):
+        return multi_line
+    raise ValueError(f"multi_line must be True, False or 'auto', not {multi_line!r}")
+
+
+def read_csv_strings(spark: SparkSession, path: str, multi_line: MultiLine = "auto") -> DataFrame:
     """A headed CSV as text columns named and ordered by its header."""
+    multi_line = resolve_multi_line(spark, path, multi_line)
     df = (
         spark.read.option("header", True)
         .option("inferSchema", False)
@@ -43,7 +64,7 @@ def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = True) ->
     return df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
-def land_csv(spark: SparkSession, csv_path: str, parquet_path: str, multi_line: bool = True) -> tuple[int, list[str]]:
+def land_csv(spark: SparkSession, csv_path: str, parquet_path: str, multi_line: MultiLine = "auto") -> tuple[int, list[str]]:
     """Write one CSV as an all-text Parquet table, replacing earlier output.
 
     Returns the row count, observed while writing (no second pass), and the header.
@@ -58,7 +79,7 @@ def land_csv_folder(
     spark: SparkSession,
     csv_folder: str,
     parquet_folder: str,
-    multi_line: bool | Mapping[str, bool] = True,
+    multi_line: MultiLine | Mapping[str, MultiLine] = "auto",
     max_jobs: int = DEFAULT_CONCURRENT_JOBS,
 ) -> DataFrame:
     """Convert every ``*.csv`` directly in ``csv_folder`` to ``<parquet_folder>/<stem>.parquet``.
@@ -72,7 +93,7 @@ def land_csv_folder(
         if entry.is_dir or not entry.name.endswith(".csv"):
             continue
         stem = entry.name[: -len(".csv")]
-        ml = multi_line.get(stem, True) if isinstance(multi_line, Mapping) else multi_line
+        ml = multi_line.get(stem, "auto") if isinstance(multi_line, Mapping) else multi_line
         target = f"{parquet_folder.rstrip('/')}/{stem}.parquet"
 
         def task(path=entry.path, target=target, ml=ml, stem=stem):

@@ -37,6 +37,18 @@ def test_csv_read_as_written_text(spark, scratch):
     ]
 
 
+def test_line_breaks_in_quotes_are_detected(spark, scratch):
+    from tallyhouse.sources.csv import has_quoted_line_breaks
+
+    write(local(f"{scratch}/a.csv"), CSV)
+    write(local(f"{scratch}/b.csv"), 'id,note\n1,"a ""quoted"" word"\n2,""\n3,plain\n')
+    assert has_quoted_line_breaks(spark, f"{scratch}/a.csv")
+    assert not has_quoted_line_breaks(spark, f"{scratch}/b.csv")
+    split = [tuple(r) for r in read_csv_strings(spark, f"{scratch}/b.csv").collect()]
+    whole = [tuple(r) for r in read_csv_strings(spark, f"{scratch}/b.csv", multi_line=True).collect()]
+    assert split == whole == [("1", 'a "quoted" word'), ("2", None), ("3", "plain")]
+
+
 def test_land_folder_ignores_other_entries_and_replaces_output(spark, scratch):
     write(local(f"{scratch}/in/t.csv"), CSV)
     write(local(f"{scratch}/in/notes.txt"), "not an extract\n")
