@@ -23,7 +23,14 @@ from tallyhouse.functions.keys import with_surrogate_key
 from tallyhouse.functions.stringify import stringify_inferred
 from tallyhouse.functions.text import split_literal, trim_unicode
 from tallyhouse.operators.dedup import distinct_rows
-from tallyhouse.operators.joins import bridge, explode_tokens, interval_lookup, left_lookup, swap_key
+from tallyhouse.operators.joins import (
+    bridge,
+    explode_tokens,
+    fit_for_broadcast,
+    interval_lookup,
+    left_lookup,
+    swap_key,
+)
 from tallyhouse.operators.partitioning import spread_thin_input
 from tallyhouse.operators.project import publish_columns
 from tallyhouse.operators.window import dense_rank_newest, yes_no
@@ -220,11 +227,12 @@ def sales_key_lookups(spark: SparkSession, folder: str) -> DataFrame:
     dims = silver.keyed_dimensions(b)
     t = silver.conform(spread_thin_input(b["invoice_lines"]), silver.SALES).select(
         "invoice_id", "line", "customer_id", "product_id", "size", "store_id", "employee_id")
-    t = left_lookup(t, dims.employees, "employee_id", "employee_id", [("id", "_employee_sid")])
-    t = left_lookup(t, dims.sizes, "size", "size", [("id", "_size_sid")])
-    t = left_lookup(t, dims.stores, "store_id", "store_id", [("id", "_store_sid")])
-    t = left_lookup(t, dims.customers, "customer_id", "customer_id", [("id", "_customer_sid")])
-    t = left_lookup(t, dims.products, "product_id", "product_id", [("id", "_product_sid")])
+    lookups = [("employees", "employee_id", "_employee_sid"), ("sizes", "size", "_size_sid"),
+               ("stores", "store_id", "_store_sid"), ("customers", "customer_id", "_customer_sid"),
+               ("products", "product_id", "_product_sid")]
+    fits = fit_for_broadcast([dims.bound(dim) for dim, _, _ in lookups])
+    for (dim, key, out), fit in zip(lookups, fits):
+        t = left_lookup(t, getattr(dims, dim), key, key, [("id", out)], fits=fit)
     return t.select(
         "invoice_id", "line", F.col("_customer_sid").alias("customer_id"), F.col("_product_sid").alias("product_id"),
         F.col("_size_sid").alias("size_id"), F.col("_store_sid").alias("store_id"),
