@@ -69,13 +69,12 @@ def swap_key(
 
     Children without a parent, or with a NULL key, are dropped; a parent key
     listed twice doubles its children.  The output keeps the child's columns in
-    order, with ``child_key`` holding the parent's surrogate.  ``fits=True``
-    broadcasts the parent side; by default Spark chooses at runtime from the
-    measured size of the parent (an aggregation output).
+    order, with ``child_key`` holding the parent's surrogate.  The parent side
+    is broadcast when ``fits`` says so, or, by default, when a bounded count
+    proves it small.
     """
     side = parent.select(F.col(parent_key).alias("_swap_k"), F.col(parent_id).alias("_swap_v"))
-    if fits:
-        side = F.broadcast(side)
+    side = bounded_broadcast(side, fits=fits)
     joined = child.join(side, child[child_key] == side["_swap_k"], "inner")
     return joined.select(*[F.col("_swap_v").alias(c) if c == child_key else child[c] for c in child.columns])
 

@@ -76,4 +76,5 @@ def bronze_ingest(
     if loaded is None:
         return out.withColumn("bronze_rows", F.lit(None).cast("bigint"))
     loaded = loaded.withColumnRenamed("row_count", "bronze_rows")
+    # One row per declared table: bounded by the specs passed in.
     return out.join(F.broadcast(loaded), "table_name", "left")

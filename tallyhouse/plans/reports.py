@@ -32,7 +32,7 @@ from tallyhouse.functions.casts import (
 )
 from tallyhouse.functions.names import normalize_column_names
 from tallyhouse.operators.dedup import distinct_rows
-from tallyhouse.operators.joins import fit_for_broadcast, range_days
+from tallyhouse.operators.joins import bounded_broadcast, fit_for_broadcast, range_days
 from tallyhouse.plans.silver import SALES, KeyedDimensions, discounts_t1, keyed_dimensions, sales_t1
 
 # Columns the silver build casts, with the rule each must pass.
@@ -197,7 +197,8 @@ def discount_overlap_report(discounts: DataFrame) -> DataFrame:
         & first
         & (F.col("day_a") == F.greatest(F.col("start_date_a"), F.col("start_date_b")))
     )
-    return a.join(b, cond, "inner").select(
+    # One side is broadcast only when a bounded count of the day rows proves it small.
+    return a.join(bounded_broadcast(b), cond, "inner").select(
         F.col("discount_a").alias("discount"),
         "description_a", F.col("start_date_a").alias("start_a"), F.col("end_date_a").alias("end_a"),
         "description_b", F.col("start_date_b").alias("start_b"), F.col("end_date_b").alias("end_b"),

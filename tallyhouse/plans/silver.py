@@ -34,6 +34,7 @@ from tallyhouse.operators.joins import (
     explode_tokens,
     fit_for_broadcast,
     interval_lookup,
+    has_at_most,
     interval_side,
     left_lookup,
     swap_key,
@@ -146,12 +147,19 @@ def keyed_discounts(discounts: DataFrame, salt: str = "") -> DataFrame:
     """Distinct (rate, description, start, end) campaigns, keyed and flagged when newest of their rate."""
     unique = distinct_rows(discounts_t1(discounts))
     keyed = with_surrogate_key(unique, "discounts", salt, distinct_rows=True)
-    return flag_newest(keyed, ["discount"], ["start_date", "end_date"], "is_current")
+    # No more campaigns than bronze rows: counting the scan bounds the per-rate maxima.
+    small = has_at_most(discounts, DEFAULT_BROADCAST_ROWS)
+    return flag_newest(keyed, ["discount"], ["start_date", "end_date"], "is_current", fits=small)
 
 
-def keyed_employees(employees: DataFrame, stores_keyed: DataFrame, salt: str = "") -> DataFrame:
-    """Employees with the store's surrogate in store_id; employees of unknown stores are dropped."""
-    swapped = swap_key(employees_t1(employees), stores_keyed, "store_id", "store_id", "id")
+def keyed_employees(
+    employees: DataFrame, stores_keyed: DataFrame, salt: str = "", stores_fit: bool | None = None
+) -> DataFrame:
+    """Employees with the store's surrogate in store_id; employees of unknown stores are dropped.
+
+    ``stores_fit`` is the broadcast verdict for the keyed stores, if known.
+    """
+    swapped = swap_key(employees_t1(employees), stores_keyed, "store_id", "store_id", "id", fits=stores_fit)
     return with_surrogate_key(swapped, "employees", salt)
 
 
@@ -189,7 +197,8 @@ def keyed_dimensions(bronze: Mapping[str, DataFrame], salt: str = "") -> KeyedDi
         products=keyed_products(bronze["products"], salt),
         sizes=keyed_sizes(bronze["products"], salt),
         discounts=keyed_discounts(bronze["discounts"], salt),
-        employees=keyed_employees(bronze["employees"], stores, salt),
+        employees=keyed_employees(bronze["employees"], stores, salt,
+                                  stores_fit=has_at_most(bronze["stores"], DEFAULT_BROADCAST_ROWS)),
         # One keyed row per bronze row at most: counting the scan bounds the dimension.
         bounds={name: bronze[name] for name in ("customers", "stores", "products")},
     )

@@ -2,8 +2,10 @@
 
 `RECOMMENDED_CONF` lists the settings the warehouse jobs are tuned for: adaptive
 execution (runtime partition coalescing, skew-join splitting and runtime
-broadcast of a join side whose *measured* shuffle output is small), a UTC
-session zone and ANSI casts.  Jobs never assume these are set; every cast and
+broadcast of a join side whose *measured* shuffle output is small), no
+broadcasts chosen from size *estimates* (a side is broadcast only after a
+bounded count or a measured shuffle proves it small), a UTC session zone and
+ANSI casts.  Jobs never assume these are set; every cast and
 parse in `tallyhouse.functions` behaves the same with ANSI on or off.
 """
 
@@ -18,6 +20,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
 }

@@ -100,7 +100,8 @@ def test_shuffle_joined_fact_equals_broadcast_fact(spark, bronze):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
-    assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+    # The six lookups of the fact are shuffle joins; joins inside the small dimensions may still broadcast.
+    assert plan.count("SortMergeJoin") >= 6
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, expected), key=repr)
 
 
