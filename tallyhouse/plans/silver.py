@@ -143,12 +143,16 @@ def keyed_sizes(products: DataFrame, salt: str = "") -> DataFrame:
     return with_surrogate_key(distinct_rows(size_tokens(products), ["size"]), "sizes", salt, distinct_rows=True)
 
 
-def keyed_discounts(discounts: DataFrame, salt: str = "") -> DataFrame:
-    """Distinct (rate, description, start, end) campaigns, keyed and flagged when newest of their rate."""
+def keyed_discounts(discounts: DataFrame, salt: str = "", small: bool | None = None) -> DataFrame:
+    """Distinct (rate, description, start, end) campaigns, keyed and flagged when newest of their rate.
+
+    ``small`` says whether bronze discounts fit a broadcast, if already known.
+    """
     unique = distinct_rows(discounts_t1(discounts))
     keyed = with_surrogate_key(unique, "discounts", salt, distinct_rows=True)
     # No more campaigns than bronze rows: counting the scan bounds the per-rate maxima.
-    small = has_at_most(discounts, DEFAULT_BROADCAST_ROWS)
+    if small is None:
+        small = has_at_most(discounts, DEFAULT_BROADCAST_ROWS)
     return flag_newest(keyed, ["discount"], ["start_date", "end_date"], "is_current", fits=small)
 
 
@@ -191,14 +195,16 @@ class KeyedDimensions:
 
 def keyed_dimensions(bronze: Mapping[str, DataFrame], salt: str = "") -> KeyedDimensions:
     stores = keyed_stores(bronze["stores"], salt)
+    # Keyed stores and distinct campaigns have no more rows than their bronze
+    # tables; one job counts both scans for the joins inside the dimensions.
+    stores_small, discounts_small = fit_for_broadcast([bronze["stores"], bronze["discounts"]])
     return KeyedDimensions(
         customers=keyed_customers(bronze["customers"], salt),
         stores=stores,
         products=keyed_products(bronze["products"], salt),
         sizes=keyed_sizes(bronze["products"], salt),
-        discounts=keyed_discounts(bronze["discounts"], salt),
-        employees=keyed_employees(bronze["employees"], stores, salt,
-                                  stores_fit=has_at_most(bronze["stores"], DEFAULT_BROADCAST_ROWS)),
+        discounts=keyed_discounts(bronze["discounts"], salt, discounts_small),
+        employees=keyed_employees(bronze["employees"], stores, salt, stores_fit=stores_small),
         # One keyed row per bronze row at most: counting the scan bounds the dimension.
         bounds={name: bronze[name] for name in ("customers", "stores", "products")},
     )
