@@ -27,18 +27,18 @@ from tallyhouse.functions.names import normalize_column_names
 from tallyhouse.functions.stringify import stringify_inferred_tables
 from tallyhouse.functions.text import trim_unicode
 from tallyhouse.operators.dedup import distinct_rows
-from tallyhouse.operators.partitioning import spread_thin_input
 from tallyhouse.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
     bridge,
     explode_tokens,
     fit_for_broadcast,
-    interval_lookup,
     has_at_most,
+    interval_lookup,
     interval_side,
     left_lookup,
     swap_key,
 )
+from tallyhouse.operators.partitioning import spread_thin_input
 from tallyhouse.operators.project import publish_columns, rename_columns
 from tallyhouse.operators.window import flag_newest
 from tallyhouse.specs import BRONZE_COLUMNS, SILVER_SCHEMAS
@@ -174,8 +174,8 @@ DIMENSIONS = ("customers", "stores", "products", "sizes", "discounts", "employee
 class KeyedDimensions:
     """Keyed stages: surrogate ``id`` plus the natural key the lookups need.
 
-    ``bounds`` optionally maps a dimension to a DataFrame with at least as many
-    rows that is cheaper to count (its bronze table), for broadcast checks.
+    ``bounds`` optionally maps a dimension to a DataFrame with at least as
+    many rows that is cheaper to count, for broadcast checks (see `row_bounds`).
     """
 
     customers: DataFrame
@@ -205,11 +205,30 @@ def keyed_dimensions(bronze: Mapping[str, DataFrame], salt: str = "") -> KeyedDi
         sizes=keyed_sizes(bronze["products"], salt),
         discounts=keyed_discounts(bronze["discounts"], salt, discounts_small),
         employees=keyed_employees(bronze["employees"], stores, salt, stores_fit=stores_small),
-        # One keyed row per bronze row at most: counting the scan bounds the dimension.
-        bounds={name: bronze[name] for name in ("customers", "stores", "products")},
+        bounds=row_bounds(bronze, stores_small),
     )
 
 
+def row_bounds(bronze: Mapping[str, DataFrame], stores_small: bool | None = None) -> dict[str, DataFrame]:
+    """DataFrames with at least as many rows as a lookup side, cheaper to count.
+
+    Keyed customers, stores and products have no more rows than their bronze
+    tables, and keyed employees exactly as many as the plain employee-store
+    join; none of these needs a shuffle.  Sizes and campaign days are counted
+    exactly: a bound before their deduplication could be far larger than the
+    few distinct values and refuse a broadcast on a heavily skewed key.
+    """
+    stores = stores_t1(bronze["stores"]).select("store_id")
+    employees = swap_key(employees_t1(bronze["employees"]), stores, "store_id", "store_id", "store_id",
+                         fits=stores_small)
+    return {
+        "customers": bronze["customers"],
+        "stores": bronze["stores"],
+        "products": bronze["products"],
+        "employees": employees,
+    }
+
+
 # ---------------------------------------------------------------- published shapes
 
 
