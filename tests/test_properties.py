@@ -117,3 +117,21 @@ def test_hot_key_lookup_is_exact(spark):
         counts = {r["v"]: r["count"] for r in out.groupBy("v").count().collect()}
         assert counts["walk-in"] == 1000 and counts["walk-in again"] == 1000
         assert out.count() == 4000 and "five" not in counts
+
+
+def test_thin_inputs_are_spread_and_wide_ones_left_alone(spark):
+    from tallyhouse.operators.partitioning import spread_thin_input
+
+    thin = spark.range(100).coalesce(1)
+    spread = spread_thin_input(thin, min_partitions=8)
+    assert spread.rdd.getNumPartitions() == 8 and spread.count() == 100
+    wide = spark.range(100).repartition(8)
+    assert spread_thin_input(wide, min_partitions=8) is wide
+
+
+def test_size_checks_count_no_further_than_the_bound(spark):
+    from tallyhouse.operators.joins import fit_for_broadcast
+
+    small, exact, large = spark.range(3), spark.range(5), spark.range(10_000)
+    assert fit_for_broadcast([small, exact, large], max_rows=5) == [True, True, False]
+    assert fit_for_broadcast([], max_rows=5) == []
