@@ -64,7 +64,8 @@ def test_duplicate_keys_use_the_numeric_rate(bronze):
     assert not [k for k in rows if k[0] == "discounts"]
 
 
-def test_orphan_report_counts_unresolved_keys(spark):
+@pytest.fixture(scope="module")
+def sales_bronze(spark):
     money = {"unit_price": "10.00", "invoice_total": "20.00", "line_total": "10.00", "quantity": "1", "line": "1",
              "number_of_employees": "5", "production_cost": "4.50"}
     sales = [
@@ -74,23 +75,35 @@ def test_orphan_report_counts_unresolved_keys(spark):
         ("T4", "101", "3", "S", "0.0", "2", "11", "2024-02-01 12:00:00"),
         ("T5", "999", "9", " L ", "0.2", "9", "12", "2024-03-05 08:00:00"),
     ]
-    bronze = {
+    return {
         "stores": table(spark, "stores", [{"store_id": "1"}, {"store_id": "2"}], **money),
         "employees": table(spark, "employees", [{"employee_id": "10", "store_id": "1"},
                                                 {"employee_id": "11", "store_id": "2"},
                                                 {"employee_id": "12", "store_id": "9"}]),
-        "customers": table(spark, "customers", [{"customer_id": "100"}, {"customer_id": "101"}]),
+        "customers": table(spark, "customers", [{"customer_id": "100"}, {"customer_id": "101"},
+                                                {"customer_id": "101"}]),
         "products": table(spark, "products", [{"product_id": "1", "sizes": "S|M| L"}, {"product_id": "2"},
                                               {"product_id": "3", "sizes": "S"}], **money),
         "discounts": table(spark, "discounts", [
             {"discont": "0.4", "start": "2024-01-01", "end": "2024-01-10"},
+            {"discont": "0.40", "start": "2024-01-10", "end": "2024-01-20"},
             {"discont": "0.2", "start": "2024-03-01", "end": "2024-03-05"}]),
         "invoice_lines": table(spark, "invoice_lines", [
             {"invoice_id": i, "customer_id": c, "product_id": p, "size": z, "discount": r, "store_id": s,
              "employee_id": e, "date": d} for i, c, p, z, r, s, e, d in sales], **money),
     }
+
+
+def test_orphan_report_counts_unresolved_keys(sales_bronze):
     got = {r["lookup"]: (r["unmatched_rows"], r["unmatched_keys"])
-           for r in reports.orphan_key_report(bronze).collect()}
-    # T3 falls after the 0.4 range and no campaign has rate 0, so two lines and two rate texts are unmatched.
+           for r in reports.orphan_key_report(sales_bronze).collect()}
+    # T3 falls after every 0.4 range and no campaign has rate 0, so two lines and two rate texts are unmatched.
     assert got == {"customer": (1, 1), "product": (1, 1), "size": (1, 1), "store": (1, 1), "employee": (1, 1),
                    "discount": (2, 2)}
+
+
+def test_fanout_report_finds_multiplied_lines(sales_bronze):
+    got = {(r["invoice_id"], r["line"]): (r["bronze_rows"], r["fact_rows"])
+           for r in reports.fact_fanout_report(sales_bronze).collect()}
+    # T2 sits on the day both 0.4 ranges share; T4's customer is listed twice.
+    assert got == {("T2", 1): (1, 2), ("T4", 1): (1, 2)}
