@@ -107,3 +107,20 @@ def test_fanout_report_finds_multiplied_lines(sales_bronze):
            for r in reports.fact_fanout_report(sales_bronze).collect()}
     # T2 sits on the day both 0.4 ranges share; T4's customer is listed twice.
     assert got == {("T2", 1): (1, 2), ("T4", 1): (1, 2)}
+
+
+def test_overlap_pairs_are_ordered_and_skip_null_dates(spark):
+    import datetime as dt
+
+    discounts = table(spark, "discounts", [
+        {"discont": "0.4", "description": "winter", "start": "2024-01-01", "end": "2024-01-10"},
+        {"discont": "0.40", "description": "clearance", "start": "2024-01-10", "end": "2024-01-20"},
+        {"discont": "0.4", "description": None, "start": "2024-01-01", "end": "2024-01-10"},
+        {"discont": "0.4", "description": "spring", "start": "2024-03-01", "end": "2024-03-05"},
+        {"discont": "0.4", "description": "open", "start": None, "end": "2024-01-05"},
+        {"discont": "0.2", "description": "other rate", "start": "2024-01-01", "end": "2024-01-31"},
+    ])
+    got = sorted((r["description_a"] or "", r["start_a"], r["description_b"], r["start_b"])
+                 for r in reports.discount_overlap_report(discounts).collect())
+    jan1, jan10 = dt.date(2024, 1, 1), dt.date(2024, 1, 10)
+    assert got == [("", jan1, "clearance", jan10), ("", jan1, "winter", jan1), ("winter", jan1, "clearance", jan10)]
