@@ -194,6 +194,7 @@ class KeyedDimensions:
 
 
 def keyed_dimensions(bronze: Mapping[str, DataFrame], salt: str = "") -> KeyedDimensions:
+    """The six keyed dimensions of a bronze set, lazily, with cheap row bounds for the fact's checks."""
     stores = keyed_stores(bronze["stores"], salt)
     # Keyed stores and distinct campaigns have no more rows than their bronze
     # tables; one job counts both scans for the joins inside the dimensions.
