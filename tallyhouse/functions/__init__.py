@@ -18,7 +18,7 @@ from tallyhouse.functions.casts import (
 )
 from tallyhouse.functions.keys import number_copies, surrogate_key, with_surrogate_key
 from tallyhouse.functions.names import clean_column_name, normalize_column_names
-from tallyhouse.functions.stringify import stringify_inferred
+from tallyhouse.functions.stringify import stringify_inferred, stringify_inferred_tables
 from tallyhouse.functions.text import split_literal, trim_unicode
 
 __all__ = [
@@ -36,6 +36,7 @@ __all__ = [
     "rate_key",
     "split_literal",
     "stringify_inferred",
+    "stringify_inferred_tables",
     "strict_bigint",
     "strict_date",
     "strict_datetime",

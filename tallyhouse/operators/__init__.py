@@ -1 +1 @@
-"""Table operators: projections, deduplication, ranking, lookups and unnesting."""
+"""Table operators: projections, deduplication, ranking, lookups, unnesting and spreading thin inputs."""
