@@ -144,3 +144,13 @@ def test_log_appends_into_day_partitions(spark, scratch):
         ("r1", dt.datetime(2024, 1, 2, 1, 30), dt.date(2024, 1, 2)),
         ("r2", dt.datetime(2024, 1, 2, 23, 59, 59), dt.date(2024, 1, 2)),
     ]
+
+
+def test_counting_tables_gives_zero_for_empty_and_fails_for_missing(spark, scratch):
+    ns = f"bronze_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE DATABASE `{ns}` LOCATION '{scratch}/{ns}.db'")
+    spark.createDataFrame([], "a string").write.saveAsTable(f"`{ns}`.`refunds`")
+    got = {r["table_name"]: r["row_count"] for r in reconcile.count_tables(spark, [f"`{ns}`.`refunds`"]).collect()}
+    assert got == {"refunds": 0}
+    with pytest.raises(Exception):
+        reconcile.count_tables(spark, [f"`{ns}`.`refunds`", f"`{ns}`.`nowhere`"]).collect()
