@@ -77,8 +77,9 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             full = []
-            for doc_id, no_id, text in zip(batch["doc_id"], batch["no_id"], batch["text"]):
-                ids = encoder(tokenizer).encode([text or ""])[0] + end
+            for doc_id, no_id, ids in zip(
+                    batch["doc_id"], batch["no_id"], encoder(tokenizer).encode_each(batch["text"])):
+                ids += end
                 full += state.add((doc_id, no_id, part << 32 | rows, 0, ids, len(ids) // 4))
                 rows += 1
                 if len(full) >= 5000:

@@ -87,8 +87,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int) -
 
         size = 0
         for batch in batches:
-            for doc_id, no_id, text in zip(batch["doc_id"], batch["no_id"], batch["text"]):
-                held.append(encoder(tokenizer).encode([text or ""])[0] + end)
+            for doc_id, no_id, ids in zip(
+                    batch["doc_id"], batch["no_id"], encoder(tokenizer).encode_each(batch["text"])):
+                held.append(ids + end)
                 docs_in.append(doc_id)
                 nulls += no_id
                 size += len(held[-1]) // 4

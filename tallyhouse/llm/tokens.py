@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
-
-import numpy as np
+from itertools import islice
+from struct import pack
 
 # A word with the white space before it, or white space at the end.  Both public
 # vocabularies always split between a word and the white space that follows it, so
 # the ids of a text are those of its chunks in a row.  Separators 1C-1F are white
 # space to Python alone.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
-MAX_WORDS = 400_000
+MAX_WORDS = 1_000_000
+TEXTS_AT_ONCE = 100
 LONG_WORD = 64
 
 
@@ -29,21 +31,26 @@ class WordCachingEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        known, out = self.known, []
-        for text in texts:
-            chunks = CHUNK.findall(text)
-            new = [c for c in dict.fromkeys(chunks) if c not in known]
-            if new:
-                found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-                known.update((c, np.array(e.ids, "<u4").tobytes()) for c, e in zip(new, found))
-            out.append(b"".join(map(known.__getitem__, chunks)))
-            for c in new:
-                if len(c) > LONG_WORD:
-                    del known[c]
+        known = self.known
+        if len(known) > MAX_WORDS:
+            known.clear()
+        chunks = [CHUNK.findall(text) for text in texts]
+        new = list(set().union(*chunks).difference(known))
+        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            ids = found.ids
+            known[chunk] = pack(f"<{len(ids)}I", *ids)
+        out = [b"".join(map(known.__getitem__, c)) for c in chunks]
+        for chunk in new:
+            if len(chunk) > LONG_WORD:
+                del known[chunk]
         return out
 
+    def encode_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
+        """The ids of one text after another, `TEXTS_AT_ONCE` encoded together; None is empty."""
+        texts = iter(texts)
+        while some := [text or "" for text in islice(texts, TEXTS_AT_ONCE)]:
+            yield from self.encode(some)
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> WordCachingEncoder:
