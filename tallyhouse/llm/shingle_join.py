@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
@@ -41,12 +41,15 @@ def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
         shingler, held, size = Shingler(width), [], 0
 
         def counted() -> pd.DataFrame:
-            values, counts = np.unique(np.concatenate(held or [np.zeros(0, "u8")]), return_counts=True)
+            found = np.concatenate(held or [np.zeros(0, "u8")])
+            slots = (found >> np.uint64(42)).astype("i8")
+            found = found[np.bincount(slots, minlength=1)[slots] > 2]  # leaves few to sort
+            values, counts = np.unique(found, return_counts=True)
             return pd.DataFrame({"shingle": values[counts > 2].view("i8"), "count": counts[counts > 2]})
 
         for batch in batches:
             for text in batch["text"]:
-                held.append(shingler.hashes(text))
+                held.append(shingler.all_hashes(text))
                 size += len(held[-1])
                 if size >= COUNTED_AT_ONCE:
                     yield counted()
@@ -87,9 +90,13 @@ def signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) ->
                                   "digest binary, counts array<int>, keys array<long>")
 
 
-def may_link(overlap: Column, size: Column, other: Column, percent: int) -> Column:
-    """Whether sets of two sizes with at most this overlap can be similar enough."""
-    return overlap * (100 + percent) >= (size + other) * percent
+def within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose group counts leave room for enough common shingles."""
+    overlap = F.expr("aggregate(zip_with(counts, b_counts, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)")
+    return (pairs.join(points.toDF("a", "size", "counts"), "a")
+            .join(points.toDF("b", "b_size", "b_counts"), "b")
+            .where(overlap * (100 + percent) >= (F.col("size") + F.col("b_size")) * percent)
+            .select("a", "b"))
 
 
 def tree_pairs(counts: np.ndarray, sizes: np.ndarray, roots: np.ndarray, sides: np.ndarray,
@@ -218,26 +225,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         F.min(own_id).alias("low_id"), *[F.first(c).alias(c) for c in ("text_key", "size", "counts", "keys")])
         .withColumn("node", F.monotonically_increasing_id()), "nodes")
 
-    # Every key's first node is compared with the others, which joins large groups of near copies.
+    # Each node is first compared with the one that leads most of its keys (a key's lowest
+    # node), which joins large groups of near copies.
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = keep(keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"),
                                            F.count("*").alias("nodes")).where("a < b"), "shared-keys")
     crowded = keep(keyed.join(broadcast_if_small(shared.where("nodes > 2").select("key", "a")), "key"),
                    "crowded-keys")
-    first = (shared.select("a", "b").union(crowded.where("a < node").select("a", "node")).distinct())
+    couples = keep(shared.where("nodes = 2").groupBy("a", "b").agg(F.count("*").alias("keys")), "couples")
+    led = crowded.where("a < node").groupBy("a", F.col("node").alias("b")).agg(F.count("*").alias("keys"))
+    first = (couples.unionByName(led).groupBy("b").agg(F.max(F.struct("keys", "a")).alias("lead"))
+             .select("lead.a", "b"))
     points = nodes.select("node", "size", "counts")
-    overlap = F.expr("aggregate(zip_with(counts, b_counts, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)")
-    first = keep(first.join(points.toDF("a", "size", "counts"), "a")
-                 .join(points.toDF("b", "b_size", "b_counts"), "b")
-                 .where(may_link(overlap, F.col("size"), F.col("b_size"), percent)).select("a", "b"),
-                 "first-pairs")
+    first = keep(within_bound(first, points, percent), "first-pairs")
     links = keep(verified(first, nodes, docs, width, percent), "first-links")
 
-    # What shares a key but is not joined yet meets in trees.
+    # What shares a key but is not joined yet: couples by themselves, larger groups in trees.
     roots = components(links)
     members = (crowded.select("key", "node").join(points, "node").join(roots, "node", "left")
                .withColumn("root", F.coalesce("root", "node")))
-    rest = keep(meeting_pairs(members, percent).join(first, ["a", "b"], "left_anti"), "tree-pairs")
+    apart = (couples.join(roots.toDF("a", "a_root"), "a", "left").join(roots.toDF("b", "b_root"), "b", "left")
+             .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
+    rest = within_bound(apart, points, percent).union(meeting_pairs(members, percent)).distinct()
+    rest = keep(rest.join(first, ["a", "b"], "left_anti"), "other-pairs")
     links = links.union(verified(rest, nodes, docs, width, percent))
     roots = keep(nodes.select("node", "digest", "low_id").join(components(links), "node", "left")
                  .withColumn("root", F.coalesce("root", "node")), "joined")

@@ -9,6 +9,16 @@ MAX_WORDS = 500_000
 LONG_WORD = 64
 
 
+class WordHashes(dict):
+    """Hashes of words, each computed once."""
+
+    def __missing__(self, word: bytes) -> int:
+        number = xxhash.xxh64_intdigest(word)
+        if len(word) <= LONG_WORD:
+            self[word] = number
+        return number
+
+
 class Shingler:
     """Hashes the distinct runs of ``width`` words of texts.
 
@@ -18,26 +28,27 @@ class Shingler:
 
     def __init__(self, width: int = 5):
         self.width = width
-        self.known: dict[bytes, int] = {}
+        self.known = WordHashes()
         self.factors = np.random.default_rng(1).integers(1, 1 << 63, width, "u8") * 2 + 1
 
-    def hashes(self, text: str | None) -> np.ndarray:
+    def all_hashes(self, text: str | None) -> np.ndarray:
+        """The shingles in text order, repeats included."""
         words = (text or "").encode().lower().split()
         if not words:
             return np.zeros(0, "u8")
         if len(words) < self.width:
             return np.array([xxhash.xxh64_intdigest(b" ".join(words), seed=len(words))], "u8")
-        known = self.known
-        if len(known) > MAX_WORDS:
-            known.clear()
-        try:
-            numbers = np.fromiter(map(known.__getitem__, words), "u8", len(words))
-        except KeyError:
-            known.update((w, xxhash.xxh64_intdigest(w)) for w in set(words) if w not in known)
-            numbers = np.fromiter(map(known.__getitem__, words), "u8", len(words))
-            for word in [w for w in set(words) if len(w) > LONG_WORD]:
-                del known[word]
+        if len(self.known) > MAX_WORDS:
+            self.known.clear()
+        numbers = np.fromiter(map(self.known.__getitem__, words), "u8", len(words))
         count = len(words) - self.width + 1
-        mixed = sum(numbers[i:i + count] * f for i, f in enumerate(self.factors))
-        mixed = (mixed ^ (mixed >> np.uint64(32))) * self.factors[0]
-        return np.unique(mixed ^ (mixed >> np.uint64(29)))
+        mixed = numbers[:count] * self.factors[0]
+        for i in range(1, self.width):
+            mixed += numbers[i:i + count] * self.factors[i]
+        mixed ^= mixed >> np.uint64(32)
+        mixed *= self.factors[0]
+        return mixed ^ (mixed >> np.uint64(29))
+
+    def hashes(self, text: str | None) -> np.ndarray:
+        """The distinct shingles, sorted."""
+        return np.unique(self.all_hashes(text))
