@@ -17,17 +17,19 @@ reports that list bad values instead of failing.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign followed by decimal digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Decimal number with optional fraction and exponent, or a named special value.
-NUMBER_PATTERN = r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))$"
+NUMBER_PATTERN = r"^[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|(?i:nan|inf|infinity))\z"
 # Year-month-day, month and day padded or not.
-DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+DATE_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 # Year-month-day hour:minute:second, fields padded or not, no fraction.
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _text(c: Column | str) -> Column:
@@ -76,23 +78,41 @@ def strict_double(c: Column | str, label: str = "not a number") -> Column:
     return _strict(text, double_or_null(text), label)
 
 
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body names it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _shortest_text(d: Column) -> Column:
+    """The shortest decimal that reads back as the double; Java 17 may print more digits."""
+    forms = [F.format_string(f"%.{places}e", d) for places in range(16)]
+    return F.coalesce(*[F.when(f.try_cast("double") == d, f) for f in forms], d.cast("string"))
+
+
+def _without_exponent(s: Column) -> Column:
+    """The number's text with its point moved as the exponent says."""
+    form = r"^(-?)([0-9])[.]?([0-9]*)[eE]([+-]?[0-9]+)\z"
+    digits = F.concat(F.regexp_extract(s, form, 2), F.regexp_replace(F.regexp_extract(s, form, 3), "0+$", ""))
+    power = F.regexp_extract(s, form, 4).try_cast("int")
+    whole = F.rpad(digits, power + 1, "0")
+    fraction = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(whole, F.lit("."), F.when(fraction == "", "0").otherwise(fraction))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(s.rlike(form), F.concat(
+        F.regexp_extract(s, form, 1), F.when(power < 0, small).otherwise(large))).otherwise(s)
+
+
 def plain_decimal_text(d: Column) -> Column:
-    """Shortest text of a double, written without an exponent.
+    """Shortest text of a double, without an exponent and with a digit after the point.
 
-    Spark prints doubles the way Java does: plain between 1e-3 and 1e7, and as
-    ``1.0E-5`` outside.  The exponent form is read back as an exact decimal
-    (its digits are already the shortest) and printed plainly, so 1e-5 gives
-    ``0.00001`` and 1e20 gives ``100000000000000000000.0``.  Magnitudes beyond
-    what a 38-digit decimal holds keep the exponent form.
+    The point is moved within the text, so no number is too large or too small: 1e-5
+    gives ``0.00001`` and 1e30 a one with thirty zeros and ``.0``.  Zero has no sign.
+    Texts that are short and plain already, as nearly all are, skip that work.
     """
-    s = d.cast("string")
-    # Each branch becomes text on its own: a CASE over two decimal types would
-    # widen both to one type and round the tiny values.
-    small, large = s.try_cast("decimal(38,37)"), s.try_cast("decimal(38,9)")
-    exact = F.when(F.abs(d) < 1, small.cast("string")).otherwise(large.cast("string"))
-    trimmed = F.regexp_replace(exact, "0+$", "")
-    plain = F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
-    return F.when(s.contains("E") & (exact.cast("double") == d), plain).otherwise(s)
+    unsigned_zero = d + F.lit(0.0)
+    s = unsigned_zero.cast("string")
+    full = _bound(unsigned_zero, lambda x: _bound(_shortest_text(x), _without_exponent))
+    return F.when(s.rlike(r"^[0-9.-]{1,15}\z"), s).otherwise(full)
 
 
 def rate_key(c: Column | str, label: str = "not a number") -> Column:

@@ -63,7 +63,8 @@ def _rewrite(df: DataFrame, verdict: dict) -> DataFrame:
         c = F.col(name)
         missing = is_missing(c)
         if not any_missing and all_int:
-            printed = c.try_cast("decimal(38,0)").cast("string")
+            # As text, so that integers of any length print in full.
+            printed = F.regexp_replace(F.regexp_replace(c, "^[+]?(-?)0*(?=[0-9])", "$1"), "^-0$", "0")
         elif all_num:
             printed = plain_decimal_text(c.try_cast("double"))
         elif all_bool:

@@ -93,14 +93,8 @@ def silver_transactions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_values_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the eight silver tables built from type-inferred bronze text."""
-    tables = silver.build_silver(silver.with_inferred_values(_bronze(spark, folder)))
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-             for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The sales fact as published from type-inferred bronze text."""
+    return silver.build_silver(silver.with_inferred_values(_bronze(spark, folder)))["transactions"]
 
 
 def sale_discount_match(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,6 +262,11 @@ def bronze_cast_check(spark: SparkSession, folder: str) -> DataFrame:
     return reports.bronze_cast_check(_bronze(spark, folder))
 
 
+def bronze_cast_check_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """The values of type-inferred bronze text that the silver build would reject."""
+    return reports.bronze_cast_check(silver.with_inferred_values(_bronze(spark, folder)))
+
+
 def orphan_key_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.orphan_key_report(_bronze(spark, folder))
 

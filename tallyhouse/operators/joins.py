@@ -1,7 +1,7 @@
 """Key lookups, bridges, interval matches and list unnesting.
 
-Broadcast policy: a side is broadcast only after an exact, bounded row count
-(``limit(max_rows + 1).count()``) proves it small; otherwise the join is left
+Broadcast policy: a side is broadcast only after its counted rows and text bytes
+prove it small (a scan task sends one row of sums); otherwise the join is left
 to Spark's shuffle joins, where adaptive execution still switches to a
 broadcast if the *measured* shuffle output is small and splits skewed keys
 (such as a walk-in customer on a tenth of all sales) across tasks.
@@ -23,32 +23,38 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.text import split_literal
 
 DEFAULT_BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 256 << 20
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows, reading no more than needed."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """Whether ``df`` has at most ``max_rows`` rows and `BROADCAST_BYTES` of text."""
+    return fit_for_broadcast([df], max_rows)[0]
 
 
 def fit_for_broadcast(dfs: Sequence[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
-    """For each DataFrame, whether it has at most ``max_rows`` rows.
+    """For each DataFrame, whether it has at most ``max_rows`` rows and `BROADCAST_BYTES` of text.
 
-    All checks run as one Spark job (a union of bounded counts), each reading
-    no more than ``max_rows + 1`` rows of its input.
+    All checks run as one Spark job, a union of partially aggregated sums.
     """
     if not dfs:
         return []
-    parts = [df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-             for i, df in enumerate(dfs)]
+    parts = [df.agg(F.count(F.lit(1)).alias("n"), _text_bytes(df).alias("size"))
+             .select(F.lit(i).alias("i"), "n", "size") for i, df in enumerate(dfs)]
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)
-    counts = {r["i"]: r["n"] for r in union.collect()}
-    return [counts[i] <= max_rows for i in range(len(dfs))]
+    fits = {r["i"]: r["n"] <= max_rows and r["size"] <= BROADCAST_BYTES for r in union.collect()}
+    return [fits[i] for i in range(len(dfs))]
+
+
+def _text_bytes(df: DataFrame) -> Column:
+    sizes = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)).cast("bigint")
+             for f in df.schema if f.dataType.typeName() == "string"]
+    return F.coalesce(F.sum(sum(sizes[1:], sizes[0])), F.lit(0)) if sizes else F.lit(0).cast("bigint")
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, fits: bool | None = None) -> DataFrame:
-    """``broadcast(df)`` when a bounded count proves it small, else ``df`` unchanged.
+    """``broadcast(df)`` when counted rows and bytes prove it small, else ``df`` unchanged.
 
     Pass ``fits`` when the check was already made (see `fit_for_broadcast`).
     """
@@ -70,7 +76,7 @@ def swap_key(
     Children without a parent, or with a NULL key, are dropped; a parent key
     listed twice doubles its children.  The output keeps the child's columns in
     order, with ``child_key`` holding the parent's surrogate.  The parent side
-    is broadcast when ``fits`` says so, or, by default, when a bounded count
+    is broadcast when ``fits`` says so, or, by default, when its counted size
     proves it small.
     """
     side = parent.select(F.col(parent_key).alias("_swap_k"), F.col(parent_id).alias("_swap_v"))

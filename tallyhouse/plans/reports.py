@@ -150,8 +150,8 @@ def _natural_key(table: str, df: DataFrame) -> tuple[Column, list[Column]]:
 def duplicate_key_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
     """Natural keys held by more than one row of a bronze table.
 
-    Two aggregations: identical rows collapse first (partially, map-side), then
-    per key the copies are summed and the distinct rows counted.
+    Keys are counted first, which shuffles keys and counts alone; only the rows of
+    repeated keys are then compared in full.
     """
     parts = []
     for table, df in bronze.items():
@@ -160,11 +160,13 @@ def duplicate_key_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
         has_key = F.lit(True)
         for p in key_parts:
             has_key = has_key & p.isNotNull()
-        rows = df.where(has_key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-        per_key = rows.groupBy(_natural_key(table, df)[0].alias("natural_key")).agg(
-            F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-        parts.append(per_key.where(F.col("rows") > 1).select(
-            F.lit(table).alias("table_name"), "natural_key", "rows", "distinct_rows"))
+        keyed = df.where(has_key).select(key.alias("natural_key"), F.struct(*df.columns).alias("row"))
+        repeated = keyed.groupBy("natural_key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        copies = (keyed.join(bounded_broadcast(repeated.select("natural_key")), "natural_key", "left_semi")
+                  .groupBy("natural_key", "row").agg(F.count(F.lit(1)).alias("copies")))
+        parts.append(copies.groupBy("natural_key").agg(
+            F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
+            .select(F.lit(table).alias("table_name"), "natural_key", "rows", "distinct_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

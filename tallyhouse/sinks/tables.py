@@ -89,9 +89,13 @@ def conform_rows(df: DataFrame, spec: TableSpec, load_day: str | None = None) ->
 
 
 def cluster(df: DataFrame, columns: Sequence[str], partition_first: bool = False) -> DataFrame:
-    """Co-locate rows by ``columns`` (ascending, NULLs first) across and within files."""
+    """Co-locate rows by ``columns`` (ascending, NULLs first) across and within files.
+
+    A hash of the whole row ends the range key, so that one frequent value can span files.
+    """
     keys = ([PARTITION_COLUMN] if partition_first else []) + list(columns)
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    spread = F.xxhash64(*[F.col(_q(c)) for c in df.columns])
+    return df.repartitionByRange(*keys, spread).sortWithinPartitions(*keys)
 
 
 def write_table(

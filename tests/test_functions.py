@@ -151,3 +151,23 @@ def test_hot_groups_are_numbered_in_chunks_exactly(spark):
     got = sorted((r["k"], r["_copy"]) for r in number_copies(df, copies_per_task=4).collect())
     want = sorted([("hot", i) for i in range(1, 26)] + [("warm", i) for i in range(1, 4)] + [("cold", 1)])
     assert got == want
+
+
+def test_number_text_of_any_size(spark):
+    rates = {"2e23": "2" + "0" * 23 + ".0", "1e30": "1" + "0" * 30 + ".0", "-0": "0.0", "0": "0.0", ".40": "0.4",
+             "1e-5": "0.00001", "12345678.5": "12345678.5", "-1.5e300": "-15" + "0" * 299 + ".0", "1e7": "10000000.0",
+             "1.25e-20": "0." + "0" * 19 + "125", "0.1": "0.1", "9007199254740993": "9007199254740992.0"}
+    found = spark.createDataFrame([(k,) for k in rates], "v string").select("v", casts.rate_key("v").alias("k")).collect()
+    assert {r.v: r.k for r in found} == rates
+
+
+def test_trailing_line_break_is_not_a_number(spark):
+    row = spark.createDataFrame([("12\n", "1.5\n")], "i string, d string").select(
+        casts.is_valid_bigint("i").alias("i"), casts.is_valid_double("d").alias("d")).first()
+    assert not row.i and not row.d
+
+
+def test_inferred_integers_print_in_full(spark):
+    long = "9" * 39
+    df = spark.createDataFrame([(long,), ("+007",), ("-0",)], "v string")
+    assert [r.v for r in stringify_inferred(df).collect()] == [long, "7", "0"]

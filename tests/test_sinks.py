@@ -106,3 +106,20 @@ def test_publish_and_clear_stages(spark, scratch):
     assert left == ["a", "keep_a"] and not result.failed
     assert spark.table("t1_view").count() == 1
     assert spark.table(spec.qualified).count() == 1
+
+
+def test_frequent_cluster_value_spans_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tallyhouse.sinks.tables import write_clustered
+
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 'hot', cast(id AS string)) AS k", "id AS v")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_clustered(rows, f"{scratch}/hot", ["k"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    written = spark.read.parquet(f"{scratch}/hot").withColumn("file", F.input_file_name())
+    assert written.where("k = 'hot'").select("file").distinct().count() > 2
+    for part in written.groupBy("file").agg(F.collect_list("k").alias("ks")).collect():
+        assert part.ks == sorted(part.ks)
