@@ -16,18 +16,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
 from tallyhouse.llm.shingles import Shingler
 from tallyhouse.llm.storage import broadcast_if_small, keep
 
-GROUPS = 64
+GROUPS = 256  # the top 8 bits of a hash
 BRANCHES = 16
 COMMON_SHINGLES = 65_536
 COUNTED_AT_ONCE = 1 << 20
 MEET_AT_ONCE = 2048
+LEADS = 8
+LEAD_ROUNDS = 2
 
 
 def common_shingles(docs: DataFrame, width: int) -> np.ndarray:
@@ -80,7 +82,7 @@ def signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) ->
                     if often.any() else found
                 first = size - (percent * size + 99) // 100 + 1 if size else 0
                 rows.append((size, xxhash.xxh3_128_digest(found.tobytes()),
-                             np.bincount((found >> np.uint64(58)).astype("i8"), minlength=GROUPS),
+                             np.bincount((found >> np.uint64(56)).astype("i8"), minlength=GROUPS),
                              ordered[:first].view("i8")))
             sizes, digests, counts, keys = zip(*rows) if rows else ([], [], [], [])
             yield batch[["doc_id", "no_id", "text_key"]].assign(
@@ -184,6 +186,27 @@ def meeting_pairs(members: DataFrame, percent: int) -> DataFrame:
             .mapInPandas(search, "a long, b long").distinct())
 
 
+def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each node's ``root``, itself if nothing links it yet."""
+    return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+
+
+def lead_pairs(members: DataFrame) -> DataFrame:
+    """For nodes outside the largest component of a key, pairs with a few of its nodes.
+
+    Every key proposes one node, picked by hash; a node's `LEADS` most proposed ones are
+    kept.  This only joins early what belongs together; trees search all the rest.
+    """
+    parts = members.groupBy("key", "root").agg(
+        F.count("*").alias("nodes"), F.min_by("node", F.xxhash64("node", "key")).alias("lead"))
+    largest = keep(parts.groupBy("key").agg(F.max(F.struct("nodes", "root", "lead")).alias("top")), "leads")
+    proposed = (members.join(broadcast_if_small(largest), "key").where("root != top.root")
+                .groupBy("node", "top.lead").agg(F.count("*").alias("keys")))
+    order = Window.partitionBy("node").orderBy(F.desc("keys"), "lead")
+    return (proposed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADS)
+            .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets, taken from the texts, are similar enough."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -240,14 +263,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     first = keep(within_bound(first, points, percent), "first-pairs")
     links = keep(verified(first, nodes, docs, width, percent), "first-links")
 
-    # What shares a key but is not joined yet: couples by themselves, larger groups in trees.
+    # Then those left outside a key's largest component are compared with a few of its nodes.
+    tried = first
+    for _ in range(LEAD_ROUNDS):
+        roots = components(links)
+        members = with_roots(crowded.select("key", "node"), roots)
+        more = keep(lead_pairs(members).join(tried, ["a", "b"], "left_anti"), "lead-pairs")
+        tried = tried.union(more)
+        links = keep(links.union(verified(more, nodes, docs, width, percent)), "lead-links")
+
+    # What shares a key but is still apart: couples by themselves, larger groups in trees.
     roots = components(links)
-    members = (crowded.select("key", "node").join(points, "node").join(roots, "node", "left")
-               .withColumn("root", F.coalesce("root", "node")))
+    members = with_roots(crowded.select("key", "node"), roots).join(points, "node")
     apart = (couples.join(roots.toDF("a", "a_root"), "a", "left").join(roots.toDF("b", "b_root"), "b", "left")
              .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
     rest = within_bound(apart, points, percent).union(meeting_pairs(members, percent)).distinct()
-    rest = keep(rest.join(first, ["a", "b"], "left_anti"), "other-pairs")
+    rest = keep(rest.join(tried, ["a", "b"], "left_anti"), "other-pairs")
     links = links.union(verified(rest, nodes, docs, width, percent))
     roots = keep(nodes.select("node", "digest", "low_id").join(components(links), "node", "left")
                  .withColumn("root", F.coalesce("root", "node")), "joined")
