@@ -93,10 +93,10 @@ def test_token_files_hold_all_texts_in_order(documents, spark, scratch):
         read_token(spark, path, len(whole))
 
 
-def greedy(pieces, word):
+def greedy(pieces, word, longest=200):
     symbols, count = (*word, WORD_END), 0
     while symbols:
-        size = next((n for n in range(len(symbols), 0, -1) if symbols[:n] in pieces), 0)
+        size = next((n for n in range(min(len(symbols), longest), 0, -1) if symbols[:n] in pieces), 0)
         if not size:
             return 1
         symbols, count = symbols[size:], count + 1
