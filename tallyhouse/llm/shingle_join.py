@@ -268,7 +268,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     for _ in range(LEAD_ROUNDS):
         roots = components(links)
         members = with_roots(crowded.select("key", "node"), roots)
-        more = keep(lead_pairs(members).join(tried, ["a", "b"], "left_anti"), "lead-pairs")
+        more = lead_pairs(members).join(tried, ["a", "b"], "left_anti")
+        more = keep(within_bound(more, points, percent), "lead-pairs")
         tried = tried.union(more)
         links = keep(links.union(verified(more, nodes, docs, width, percent)), "lead-links")
 

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-import numpy as np
-import xxhash
+import re
+from collections.abc import Iterator
 
-MAX_WORDS = 500_000
-LONG_WORD = 64
+import numpy as np
 
+BLOCK = 1 << 18
+SPACE = re.compile(rb"[\x20\x09-\x0d]")
+IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 
-class WordHashes(dict):
-    """Hashes of words, each computed once."""
 
-    def __missing__(self, word: bytes) -> int:
-        number = xxhash.xxh64_intdigest(word)
-        if len(word) <= LONG_WORD:
-            self[word] = number
-        return number
+def powers(base: int, count: int) -> np.ndarray:
+    """``base`` to the power of 0 up to ``count``, modulo 2 to the 64th."""
+    factors = np.full(count + 1, base, "u8")
+    factors[0] = 1
+    return np.multiply.accumulate(factors)
 
 
 class Shingler:
@@ -28,26 +28,51 @@ class Shingler:
 
     def __init__(self, width: int = 5):
         self.width = width
-        self.known = WordHashes()
-        self.factors = np.random.default_rng(1).integers(1, 1 << 63, width, "u8") * 2 + 1
+        random = np.random.default_rng(1)
+        self.factors = random.integers(1, 1 << 63, width, "u8") * 2 + 1
+        self.bytes = random.integers(1, 1 << 63, 256, "u8") * 2 + 1
+        self.base = int(random.integers(1, 1 << 61)) * 8 + 5
+        self.powers = self.inverses = np.ones(1, "u8")
+
+    def word_hashes(self, text: bytes) -> Iterator[np.ndarray]:
+        """The words' hashes, a block of text at a time; blocks end at white space.
+
+        A word's hash is a polynomial of its bytes.  Running sums over the block give those
+        of all words at once, each shifted by the place where its word starts.
+        """
+        start = 0
+        while start < len(text):
+            cut = SPACE.search(text, start + BLOCK)
+            end = cut.start() if cut else len(text)
+            block = np.frombuffer(text, "u1", end - start, start)
+            start = end
+            if len(block) >= len(self.powers):
+                size = max(len(block), BLOCK)
+                self.powers = powers(self.base, size)
+                self.inverses = powers(pow(self.base, -1, 1 << 64), size)
+            edges = np.flatnonzero(np.diff(IS_SPACE[block], prepend=True, append=True))
+            sums = np.zeros(len(block) + 1, "u8")
+            np.cumsum(self.bytes[block] * self.powers[:len(block)], out=sums[1:])
+            first, after = edges[::2], edges[1::2]
+            found = (sums[after] - sums[first]) * self.inverses[first]
+            yield self.mix(found)
+
+    def mix(self, numbers: np.ndarray) -> np.ndarray:
+        numbers = (numbers ^ (numbers >> np.uint64(32))) * self.factors[0]
+        return numbers ^ (numbers >> np.uint64(29))
 
     def all_hashes(self, text: str | None) -> np.ndarray:
         """The shingles in text order, repeats included."""
-        words = (text or "").encode().lower().split()
-        if not words:
-            return np.zeros(0, "u8")
+        words = np.concatenate([np.zeros(0, "u8"), *self.word_hashes((text or "").encode().lower())])
+        if not len(words):
+            return words
         if len(words) < self.width:
-            return np.array([xxhash.xxh64_intdigest(b" ".join(words), seed=len(words))], "u8")
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        numbers = np.fromiter(map(self.known.__getitem__, words), "u8", len(words))
+            words = np.pad(words, (0, self.width - len(words)))
         count = len(words) - self.width + 1
-        mixed = numbers[:count] * self.factors[0]
+        mixed = words[:count] * self.factors[0]
         for i in range(1, self.width):
-            mixed += numbers[i:i + count] * self.factors[i]
-        mixed ^= mixed >> np.uint64(32)
-        mixed *= self.factors[0]
-        return mixed ^ (mixed >> np.uint64(29))
+            mixed += words[i:i + count] * self.factors[i]
+        return self.mix(mixed)
 
     def hashes(self, text: str | None) -> np.ndarray:
         """The distinct shingles, sorted."""
