@@ -6,7 +6,6 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 from struct import pack
 
 # A word with the white space before it, or white space at the end.  Both public
@@ -15,7 +14,7 @@ from struct import pack
 # space to Python alone.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 MAX_WORDS = 1_000_000
-TEXTS_AT_ONCE = 100
+CHARACTERS_AT_ONCE = 1 << 22
 LONG_WORD = 64
 
 
@@ -46,10 +45,15 @@ class WordCachingEncoder:
         return out
 
     def encode_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """The ids of one text after another, `TEXTS_AT_ONCE` encoded together; None is empty."""
-        texts = iter(texts)
-        while some := [text or "" for text in islice(texts, TEXTS_AT_ONCE)]:
-            yield from self.encode(some)
+        """The ids of one text after another, `CHARACTERS_AT_ONCE` encoded together; None is empty."""
+        held, size = [], 0
+        for text in texts:
+            held.append(text or "")
+            size += len(held[-1])
+            if size >= CHARACTERS_AT_ONCE:
+                yield from self.encode(held)
+                held, size = [], 0
+        yield from self.encode(held)
 
 
 @lru_cache(maxsize=2)
