@@ -1,6 +1,7 @@
 """Command line: run one warehouse stage on the current Spark cluster.
 
     python -m tallyhouse ingest    --extracts DIR --landing DIR [--namespace bronze]
+                                   [--values text|inferred]
     python -m tallyhouse silver    (--bronze DIR | --bronze-namespace NS) --run-id ID [--namespace silver]
                                    [--append] [--fact-by-day]
     python -m tallyhouse reconcile --landing DIR --run-id ID --run-time 'YYYY-MM-DD HH:MM:SS'
@@ -30,6 +31,8 @@ def parser() -> argparse.ArgumentParser:
     ingest.add_argument("--extracts", required=True)
     ingest.add_argument("--landing", required=True)
     ingest.add_argument("--namespace", default="bronze")
+    ingest.add_argument("--values", choices=("text", "inferred"), default="text",
+                        help="keep values as written, or print them by their column's type")
 
     silver = sub.add_parser("silver", help="build and publish the eight silver tables")
     source = silver.add_mutually_exclusive_group(required=True)
@@ -67,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
         from tallyhouse.plans.ingest import bronze_ingest
         from tallyhouse.specs import bronze_specs
 
-        bronze_ingest(spark, args.extracts, args.landing, bronze_specs(args.namespace)).show(truncate=False)
+        bronze_ingest(spark, args.extracts, args.landing, bronze_specs(args.namespace),
+                      values=args.values).show(truncate=False)
     elif args.stage == "silver":
         from tallyhouse.plans.publish import silver_build
         from tallyhouse.sources.bronze import read_bronze, read_bronze_tables

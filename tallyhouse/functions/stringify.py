@@ -52,7 +52,7 @@ def _verdict_row(df: DataFrame) -> DataFrame:
     """One row holding every column's four flags, as JSON text keyed f<column>_<flag>."""
     aggs = []
     for i, name in enumerate(df.columns):
-        aggs.extend(f.alias(f"f{i}_{j}") for j, f in enumerate(_flags(F.col(name))))
+        aggs.extend(f.alias(f"f{i}_{j}") for j, f in enumerate(_flags(F.col(f"`{name}`"))))
     return df.agg(*aggs).select(F.to_json(F.struct("*")).alias("verdict"))
 
 
@@ -60,7 +60,7 @@ def _rewrite(df: DataFrame, verdict: dict) -> DataFrame:
     out = []
     for i, name in enumerate(df.columns):
         any_missing, all_int, all_num, all_bool = (verdict.get(f"f{i}_{j}") for j in range(4))
-        c = F.col(name)
+        c = F.col(f"`{name}`")
         missing = is_missing(c)
         if not any_missing and all_int:
             # As text, so that integers of any length print in full.

@@ -6,11 +6,11 @@ to Spark's shuffle joins, where adaptive execution still switches to a
 broadcast if the *measured* shuffle output is small and splits skewed keys
 (such as a walk-in customer on a tenth of all sales) across tasks.
 
-Interval matches (equal key and a day inside a closed range) are turned into
-pure equi-joins on (key, day) by exploding each range into its days.  Rates are
-few, so a join on the rate alone would send each rate to one task and compare
-every sale with every range of its rate; (rate, day) spreads the work and
-needs no residual range test.
+Interval matches (equal key and a day inside a closed range) are equi-joins on
+(key, month) with the range as a further test: each range is listed once per
+month it touches.  Rates are few, so a join on the rate alone would send each
+rate to one task and compare every sale with every range of its rate; months
+spread the work, and a range without a real end stays small.
 """
 
 from __future__ import annotations
@@ -106,16 +106,28 @@ def left_lookup(
     return fact.join(side, key == side[tag], "left").drop(tag)
 
 
-def range_days(dim: DataFrame, start: str, end: str, day: str = "_day") -> DataFrame:
-    """One row per day of each closed [start, end] range; ranges with a NULL bound give none."""
+def month_number(day: Column) -> Column:
+    """Months since year 0, equal for all days of one month."""
+    return F.year(day) * 12 + F.month(day)
+
+
+def range_months(dim: DataFrame, start: str, end: str, month: str = "_month") -> DataFrame:
+    """One row per month that each closed [start, end] range touches; ranges with a NULL bound give none."""
     valid = dim.where(F.col(start).isNotNull() & F.col(end).isNotNull() & (F.col(start) <= F.col(end)))
-    return valid.withColumn(day, F.explode(F.sequence(F.col(start), F.col(end))))
+    return valid.withColumn(month, F.explode(F.sequence(month_number(F.col(start)), month_number(F.col(end)))))
 
 
 def interval_side(dim: DataFrame, dim_key: str, start: str, end: str, values: Sequence[tuple[str, str]]) -> DataFrame:
-    """The lookup side of `interval_lookup`: one row per (key, day) of every range."""
-    days = range_days(dim.where(F.col(dim_key).isNotNull()), start, end, "_iv_day")
-    return days.select(F.col(dim_key).alias("_iv_k"), "_iv_day", *[F.col(src).alias(dst) for src, dst in values])
+    """The lookup side of `interval_lookup`: one row per (key, month) of every range."""
+    months = range_months(dim.where(F.col(dim_key).isNotNull()), start, end, "_iv_month")
+    return months.select(F.col(dim_key).alias("_iv_k"), "_iv_month", F.col(start).alias("_iv_start"),
+                         F.col(end).alias("_iv_end"), *[F.col(src).alias(dst) for src, dst in values])
+
+
+def in_interval(key: Column, day: Column, side: DataFrame) -> Column:
+    """The join condition that ``day`` lies in a range of ``key`` listed by `interval_side`."""
+    return ((key == side["_iv_k"]) & (month_number(day) == side["_iv_month"])
+            & day.between(side["_iv_start"], side["_iv_end"]))
 
 
 def interval_lookup(
@@ -134,12 +146,12 @@ def interval_lookup(
 
     Every match is kept (this is not an as-of join).  A fact row with no match,
     or a NULL key or day, gets one row of NULLs.  ``fits`` is the broadcast
-    verdict for the day-exploded ranges, if already known.
+    verdict for `interval_side`, if already known.
     """
     side = interval_side(dim, dim_key, start, end, values)
     side = bounded_broadcast(side, max_broadcast_rows, fits)
-    cond = (fact_key == side["_iv_k"]) & (fact_day == side["_iv_day"])
-    return fact.join(side, cond, "left").drop("_iv_k", "_iv_day")
+    return (fact.join(side, in_interval(fact_key, fact_day, side), "left")
+            .drop("_iv_k", "_iv_month", "_iv_start", "_iv_end"))
 
 
 def explode_tokens(df: DataFrame, carry: Sequence[str], column: str, out: str, delimiter: str = "|") -> DataFrame:

@@ -3,18 +3,20 @@
 A table stored as one large row group, or a compressed CSV, is read by a
 single task, and every narrow step after it (strict casts, broadcast lookups)
 runs in that task too.  `spread_thin_input` round-robins such an input across
-the cluster's cores before the heavy per-row work.  An input that already
-arrives in many splits, as large tables do, is returned untouched, so no
-shuffle is added where it buys nothing.
+the cluster's cores before the heavy per-row work.  An input that arrives in
+more than `THIN_SPLITS` splits, as large tables do, is returned untouched on a
+cluster of any size, so no large table is shuffled for this.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+THIN_SPLITS = 64
+
 
 def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """``df`` repartitioned round-robin when it has fewer than half ``min_partitions`` splits.
+    """``df`` repartitioned round-robin when it has at most `THIN_SPLITS` and half ``min_partitions`` splits.
 
     ``min_partitions`` defaults to the cluster's default parallelism.  Streams
     are returned as they are.
@@ -27,6 +29,6 @@ def spread_thin_input(df: DataFrame, min_partitions: int | None = None) -> DataF
     except Exception:
         # Sessions without the RDD API (Spark Connect) cannot tell; leave the input as it is.
         return df
-    if splits * 2 <= target:
+    if splits <= THIN_SPLITS and splits * 2 <= target:
         return df.repartition(target)
     return df

@@ -63,12 +63,14 @@ def bronze_ingest(
     specs: Mapping[str, TableSpec],
     multi_line: bool | str | Mapping[str, bool | str] = "auto",
     namespace_location: str | None = None,
+    values: str = "text",
 ) -> DataFrame:
     """Land every CSV of a folder, then truncate-load each declared table found among them.
 
+    ``values`` is ``"text"`` or ``"inferred"``, as for `land_csv`.
     Returns (table_name, landed_rows, bronze_rows), one row per CSV landed.
     """
-    landed = land_csv_folder(spark, csv_folder, landing_folder, multi_line)
+    landed = land_csv_folder(spark, csv_folder, landing_folder, multi_line, values=values)
     landed_names = {r["table_name"] for r in landed.select("table_name").collect()}
     to_load = {n: s for n, s in specs.items() if n in landed_names}
     loaded = truncate_load(spark, landing_folder, to_load, namespace_location) if to_load else None

@@ -32,7 +32,14 @@ from tallyhouse.functions.casts import (
 )
 from tallyhouse.functions.names import normalize_column_names
 from tallyhouse.operators.dedup import distinct_rows
-from tallyhouse.operators.joins import bounded_broadcast, fit_for_broadcast, range_days
+from tallyhouse.operators.joins import (
+    bounded_broadcast,
+    fit_for_broadcast,
+    in_interval,
+    interval_side,
+    month_number,
+    range_months,
+)
 from tallyhouse.plans.silver import SALES, KeyedDimensions, discounts_t1, keyed_dimensions, sales_t1
 
 # Columns the silver build casts, with the rule each must pass.
@@ -107,12 +114,11 @@ def orphan_key_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions | N
     lookups = [("customer", "customer_id", "customers"), ("product", "product_id", "products"),
                ("size", "size", "sizes"), ("store", "store_id", "stores"), ("employee", "employee_id", "employees")]
     sides = [known(getattr(dims, dim), col) for _, col, dim in lookups]
-    campaign_days = range_days(dims.discounts.select("discount", "start_date", "end_date"), "start_date", "end_date", "cday")
-    campaign_days = campaign_days.select(F.col("discount").alias("crate"), "cday").distinct()
-    fits = fit_for_broadcast([dims.bound(dim) for _, _, dim in lookups] + [campaign_days])
+    campaigns = interval_side(dims.discounts, "discount", "start_date", "end_date", []).distinct()
+    fits = fit_for_broadcast([dims.bound(dim) for _, _, dim in lookups] + [campaigns])
     sides = [F.broadcast(side) if fit else side for side, fit in zip(sides, fits)]
     if fits[-1]:
-        campaign_days = F.broadcast(campaign_days)
+        campaigns = F.broadcast(campaigns)
 
     parts = [_unmatched(counted(col), side, name) for (name, col, _), side in zip(lookups, sides)]
     # Discount: count lines per (rate text, day); a group is matched when a
@@ -121,10 +127,7 @@ def orphan_key_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions | N
                .groupBy(F.col("discount").alias("key"), calendar_day(datetime_or_null("date")).alias("day"))
                .agg(F.count(F.lit(1)).alias("n")))
     unmatched = per_day.join(
-        campaign_days,
-        (double_or_null(per_day["key"]) == campaign_days["crate"]) & (per_day["day"] == campaign_days["cday"]),
-        "left_anti",
-    )
+        campaigns, in_interval(double_or_null(per_day["key"]), per_day["day"], campaigns), "left_anti")
     parts.append(unmatched.agg(
         F.lit("discount").alias("lookup"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("unmatched_rows"),
@@ -176,15 +179,15 @@ def duplicate_key_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
 def discount_overlap_report(discounts: DataFrame) -> DataFrame:
     """Pairs of distinct campaigns of one rate whose closed date ranges share a day.
 
-    Ranges are exploded into days and self-joined on (rate, day): only ranges
-    that really share a day ever meet, so no rate's campaigns are paired
-    wholesale.  A pair meets on each shared day; it is kept on the first one,
-    the later of the two start dates.
+    Two ranges overlap when the later one starts inside the earlier one, so the
+    months of each range are joined to the ranges that start in them: a pair
+    meets once, and no rate's campaigns are paired wholesale.
     """
-    unique = distinct_rows(discounts_t1(discounts))
-    days = range_days(unique, "start_date", "end_date", "day")
-    a = days.select(*[F.col(c).alias(f"{c}_a") for c in ("discount", "description", "start_date", "end_date", "day")])
-    b = days.select(*[F.col(c).alias(f"{c}_b") for c in ("discount", "description", "start_date", "end_date", "day")])
+    unique = distinct_rows(discounts_t1(discounts)).where("start_date <= end_date")
+    columns = ("discount", "description", "start_date", "end_date", "month")
+    a = range_months(unique, "start_date", "end_date", "month").select(*[F.col(c).alias(f"{c}_a") for c in columns])
+    b = (unique.withColumn("month", month_number(F.col("start_date")))
+         .select(*[F.col(c).alias(f"{c}_b") for c in columns]))
     first = (
         (F.col("start_date_a") < F.col("start_date_b"))
         | ((F.col("start_date_a") == F.col("start_date_b"))
@@ -195,11 +198,11 @@ def discount_overlap_report(discounts: DataFrame) -> DataFrame:
     )
     cond = (
         (F.col("discount_a") == F.col("discount_b"))
-        & (F.col("day_a") == F.col("day_b"))
+        & (F.col("month_a") == F.col("month_b"))
         & first
-        & (F.col("day_a") == F.greatest(F.col("start_date_a"), F.col("start_date_b")))
+        & (F.col("start_date_b") <= F.col("end_date_a"))
     )
-    # One side is broadcast only when a bounded count of the day rows proves it small.
+    # One side is broadcast only when its counted size proves it small.
     return a.join(bounded_broadcast(b), cond, "inner").select(
         F.col("discount_a").alias("discount"),
         "description_a", F.col("start_date_a").alias("start_a"), F.col("end_date_a").alias("end_a"),
@@ -226,8 +229,11 @@ def fact_fanout_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions |
                ("stores", "store_id", "store_id", "s"), ("employees", "employee_id", "employee_id", "e"),
                ("sizes", "size", "size", "z")]
     sides = [counts(getattr(dims, dim), dim_col, name) for dim, _, dim_col, name in lookups]
-    campaign_days = range_days(dims.discounts, "start_date", "end_date", "_d_day")
-    dcount = campaign_days.groupBy(F.col("discount").alias("_d_k"), "_d_day").agg(F.count(F.lit(1)).alias("_d_n"))
+    # Campaigns are counted for the days on which a rate really sold, however long they run.
+    sold = t.select(F.col("rate").alias("_d_k"), calendar_day(F.col("date")).alias("_d_day")).distinct()
+    campaigns = bounded_broadcast(interval_side(dims.discounts, "discount", "start_date", "end_date", []))
+    dcount = (sold.join(campaigns, in_interval(sold["_d_k"], sold["_d_day"], campaigns))
+              .groupBy("_d_k", "_d_day").agg(F.count(F.lit(1)).alias("_d_n")))
     fits = fit_for_broadcast([dims.bound(dim) for dim, _, _, _ in lookups] + [dcount])
     for (dim, fact_col, _, name), side, fit in zip(lookups, sides, fits):
         side = F.broadcast(side) if fit else side

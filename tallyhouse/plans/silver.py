@@ -215,7 +215,7 @@ def row_bounds(bronze: Mapping[str, DataFrame], stores_small: bool | None = None
 
     Keyed customers, stores and products have no more rows than their bronze
     tables, and keyed employees exactly as many as the plain employee-store
-    join; none of these needs a shuffle.  Sizes and campaign days are counted
+    join; none of these needs a shuffle.  Sizes and campaign months are counted
     exactly: a bound before their deduplication could be far larger than the
     few distinct values and refuse a broadcast on a heavily skewed key.
     """
@@ -259,9 +259,9 @@ def transactions(lines: DataFrame, dims: KeyedDimensions, max_broadcast_rows: in
     (all six counted in one job); larger ones are shuffle-joined, with skewed
     keys split by adaptive execution.
     """
-    discount_days = interval_side(dims.discounts, "discount", "start_date", "end_date", [("id", "_discount_sid")])
+    campaign_months = interval_side(dims.discounts, "discount", "start_date", "end_date", [("id", "_discount_sid")])
     fits = fit_for_broadcast([dims.bound("customers"), dims.bound("products"), dims.bound("stores"),
-                              dims.bound("employees"), dims.bound("sizes"), discount_days], max_broadcast_rows)
+                              dims.bound("employees"), dims.bound("sizes"), campaign_months], max_broadcast_rows)
     t = sales_t1(lines)
     t = left_lookup(t, dims.customers, "customer_id", "customer_id", [("id", "_customer_sid")], fits=fits[0])
     t = left_lookup(t, dims.products, "product_id", "product_id", [("id", "_product_sid")], fits=fits[1])

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from tallyhouse.concurrency import DEFAULT_CONCURRENT_JOBS, run_all
+from tallyhouse.functions.stringify import stringify_inferred
 from tallyhouse.sources.files import list_entries
 
 LANDED_SCHEMA = StructType([
@@ -64,12 +65,19 @@ def read_csv_strings(spark: SparkSession, path: str, multi_line: MultiLine = "au
     return df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
-def land_csv(spark: SparkSession, csv_path: str, parquet_path: str, multi_line: MultiLine = "auto") -> tuple[int, list[str]]:
+def land_csv(spark: SparkSession, csv_path: str, parquet_path: str, multi_line: MultiLine = "auto",
+             values: str = "text") -> tuple[int, list[str]]:
     """Write one CSV as an all-text Parquet table, replacing earlier output.
 
-    Returns the row count, observed while writing (no second pass), and the header.
+    ``values="text"`` keeps values as written; ``"inferred"`` prints them by the type of
+    their whole column (see `stringify_inferred`), which reads the file once more.
+    Returns the row count, observed while writing, and the header.
     """
+    if values not in ("text", "inferred"):
+        raise ValueError(f"values must be 'text' or 'inferred', not {values!r}")
     df = read_csv_strings(spark, csv_path, multi_line)
+    if values == "inferred":
+        df = stringify_inferred(df)
     seen = Observation()
     df.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(parquet_path)
     return int(seen.get["rows"]), list(df.columns)
@@ -81,6 +89,7 @@ def land_csv_folder(
     parquet_folder: str,
     multi_line: MultiLine | Mapping[str, MultiLine] = "auto",
     max_jobs: int = DEFAULT_CONCURRENT_JOBS,
+    values: str = "text",
 ) -> DataFrame:
     """Convert every ``*.csv`` directly in ``csv_folder`` to ``<parquet_folder>/<stem>.parquet``.
 
@@ -97,7 +106,7 @@ def land_csv_folder(
         target = f"{parquet_folder.rstrip('/')}/{stem}.parquet"
 
         def task(path=entry.path, target=target, ml=ml, stem=stem):
-            rows, cols = land_csv(spark, path, target, ml)
+            rows, cols = land_csv(spark, path, target, ml, values)
             return stem, rows, cols
 
         tasks.append(task)

@@ -63,6 +63,19 @@ def test_land_folder_ignores_other_entries_and_replaces_output(spark, scratch):
         land_csv_folder(spark, f"{scratch}/missing", f"{scratch}/out")
 
 
+def test_inferred_landing_prints_values_by_column_type(spark, scratch):
+    write(local(f"{scratch}/in/t.csv"), CSV)
+    land_csv_folder(spark, f"{scratch}/in", f"{scratch}/out", values="inferred")
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/out/t.parquet").collect())) == [
+        ("1", "1234.0", "1.0", "0.4", "True", 'a "b", c'),
+        ("2", "501.0", "nan", "0.0", "False", "nan"),
+        ("3", "77.0", "3.0", "0.25", "nan", "x\ny"),
+        ("4", "nan", "5.0", "1.0", "True", "nan"),
+    ]
+    with pytest.raises(ValueError):
+        land_csv_folder(spark, f"{scratch}/in", f"{scratch}/out", values="typed")
+
+
 def test_declared_read_binds_by_name_and_refuses_missing(spark, scratch):
     spark.createDataFrame([("1", "a")], "ID string, name string").write.parquet(f"{scratch}/p")
     df = read_declared(spark, f"{scratch}/p", text_schema(["name", "id"]))

@@ -1,8 +1,13 @@
 """Projection and deduplication operators."""
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import distinct_rows
+from tallyhouse.operators.joins import interval_lookup, interval_side
+from tallyhouse.operators.partitioning import THIN_SPLITS, spread_thin_input
 from tallyhouse.operators.project import publish_columns, rename_columns
 
 
@@ -23,3 +28,25 @@ def test_distinct_rows_treats_nulls_as_equal_and_text_exactly(spark):
     df = spark.createDataFrame([("0.4", None), ("0.4", None), ("0.40", None), ("0.4", "a")], "r string, d string")
     assert sorted(map(tuple, distinct_rows(df).collect()), key=repr) == sorted(
         [("0.4", None), ("0.40", None), ("0.4", "a")], key=repr)
+
+
+def test_range_without_a_real_end_matches_exactly_and_stays_small(spark):
+    day = dt.date.fromisoformat
+    ranges = spark.createDataFrame(
+        [(0.4, day("2024-01-31"), day("9999-12-31"), "open"), (0.4, day("2024-01-10"), day("2024-02-01"), "short")],
+        "rate double, s date, e date, name string")
+    assert interval_side(ranges, "rate", "s", "e", []).count() < 100_000
+    sales = spark.createDataFrame([(d, 0.4, day(d)) for d in ("2024-01-09", "2024-01-30", "2024-02-01", "2031-05-05")],
+                                  "id string, rate double, day date")
+    for fits in (True, False):
+        out = interval_lookup(sales, F.col("rate"), F.col("day"), ranges, "rate", "s", "e", [("name", "name")], fits=fits)
+        assert out.columns == ["id", "rate", "day", "name"]
+        assert sorted((r["id"], r["name"] or "") for r in out.collect()) == [
+            ("2024-01-09", ""), ("2024-01-30", "short"), ("2024-02-01", "open"), ("2024-02-01", "short"),
+            ("2031-05-05", "open")]
+
+
+def test_only_thin_inputs_are_spread(spark):
+    assert spread_thin_input(spark.range(10, numPartitions=1), 1000).rdd.getNumPartitions() == 1000
+    many = spark.range(1000, numPartitions=THIN_SPLITS + 1)
+    assert spread_thin_input(many, 10_000) is many
