@@ -20,7 +20,8 @@ import sys
 from pyspark.sql import SparkSession
 
 REPORTS = ("bronze_cast_check", "orphan_key_report", "duplicate_key_report", "discount_overlap_report",
-           "fact_fanout_report", "sale_discount_match")
+           "fact_fanout_report", "sale_discount_match", "promotion_results", "store_sales_monthly",
+           "customer_cohorts", "invoice_total_check")
 
 
 def parser() -> argparse.ArgumentParser:
@@ -50,7 +51,7 @@ def parser() -> argparse.ArgumentParser:
     rec.add_argument("--bronze-namespace", default="bronze")
     rec.add_argument("--log-namespace", default="reconcile")
 
-    report = sub.add_parser("report", help="write a quality report as Parquet")
+    report = sub.add_parser("report", help="write a quality or sales report as Parquet")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--bronze", required=True)
     report.add_argument("--out", required=True)

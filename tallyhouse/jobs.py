@@ -34,7 +34,7 @@ from tallyhouse.operators.joins import (
 from tallyhouse.operators.partitioning import spread_thin_input
 from tallyhouse.operators.project import publish_columns
 from tallyhouse.operators.window import dense_rank_newest, yes_no
-from tallyhouse.plans import reports, silver
+from tallyhouse.plans import reports, sales_reports, silver
 from tallyhouse.sources.bronze import read_bronze, read_table
 
 SILVER_ATTRIBUTES = {
@@ -281,3 +281,23 @@ def discount_overlap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def fact_fanout_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.fact_fanout_report(_bronze(spark, folder))
+
+
+# ---------------------------------------------------------------- sales
+
+
+def promotion_results(spark: SparkSession, folder: str) -> DataFrame:
+    b = _bronze(spark, folder, "invoice_lines", "discounts")
+    return sales_reports.promotion_results(b["invoice_lines"], b["discounts"])
+
+
+def store_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.store_sales_monthly(read_table(spark, folder, "invoice_lines"))
+
+
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.customer_cohorts(read_table(spark, folder, "invoice_lines"))
+
+
+def invoice_total_check(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_reports.invoice_total_check(read_table(spark, folder, "invoice_lines"))

@@ -295,3 +295,61 @@ judged AS (
     FROM cells WHERE value IS NOT NULL)
 SELECT table_name, column_name, value, CAST(count(*) AS BIGINT) AS rows
 FROM judged WHERE NOT ok GROUP BY 1, 2, 3"""
+
+UNIQUE_SALES_CTE = """lines AS (
+    SELECT DISTINCT * FROM invoice_lines),
+unique_sales AS (
+    SELECT invoice_id, store_id, currency, transaction_type, CAST(CAST(date AS TIMESTAMP) AS DATE) AS day,
+           CAST(discount AS DOUBLE) AS rate, CAST(line_total AS DOUBLE) AS line_total,
+           CAST(quantity AS BIGINT) * CAST(unit_price AS DOUBLE) - CAST(line_total AS DOUBLE) AS given
+    FROM lines)"""
+
+PROMOTION_RESULTS = f"""WITH {UNIQUE_SALES_CTE}, campaigns AS (
+    SELECT DISTINCT CAST(discont AS DOUBLE) AS discount, description, CAST("start" AS DATE) AS start_date,
+           CAST("end" AS DATE) AS end_date
+    FROM discounts)
+SELECT c.discount, c.description, c.start_date, c.end_date, s.currency, count(DISTINCT s.invoice_id) AS invoices,
+       coalesce(sum(s.line_total) FILTER (s.transaction_type = 'Sale'), 0) AS sales,
+       coalesce(sum(s.line_total) FILTER (s.transaction_type = 'Return'), 0) AS returns,
+       coalesce(sum(s.given) FILTER (s.transaction_type = 'Sale'), 0) AS discount_given
+FROM campaigns c
+LEFT JOIN unique_sales s ON s.rate = c.discount AND s.day BETWEEN c.start_date AND c.end_date
+GROUP BY ALL"""
+
+STORE_SALES_MONTHLY = f"""WITH {UNIQUE_SALES_CTE}, monthly AS (
+    SELECT store_id, CAST(date_trunc('month', day) AS DATE) AS month, currency,
+           count(DISTINCT invoice_id) AS invoices,
+           coalesce(sum(line_total) FILTER (transaction_type = 'Sale'), 0) AS sales,
+           coalesce(sum(line_total) FILTER (transaction_type = 'Return'), 0) AS returns
+    FROM unique_sales WHERE day IS NOT NULL GROUP BY ALL)
+SELECT m.*, y.sales AS sales_year_before
+FROM monthly m
+LEFT JOIN monthly y ON y.store_id IS NOT DISTINCT FROM m.store_id AND y.currency IS NOT DISTINCT FROM m.currency
+                   AND y.month + INTERVAL 1 YEAR = m.month"""
+
+CUSTOMER_COHORTS = """WITH months AS (
+    SELECT DISTINCT customer_id, CAST(date_trunc('month', CAST(date AS TIMESTAMP)) AS DATE) AS month
+    FROM invoice_lines
+    WHERE transaction_type = 'Sale' AND customer_id IS NOT NULL AND date IS NOT NULL),
+cohorts AS (
+    SELECT customer_id, min(month) AS cohort_month FROM months GROUP BY customer_id),
+sizes AS (
+    SELECT cohort_month, count(*) AS size FROM cohorts GROUP BY cohort_month)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_later,
+       count(*) AS customers, count(*) / any_value(size) AS share
+FROM months JOIN cohorts USING (customer_id) JOIN sizes USING (cohort_month)
+GROUP BY ALL"""
+
+INVOICE_TOTAL_CHECK = """WITH invoices AS (
+    SELECT invoice_id, count(*) AS n, max(CAST(invoice_total AS DOUBLE)) AS stated,
+           sum(coalesce(CAST(line_total AS DOUBLE), 0)) AS total,
+           list(CAST(invoice_total AS DOUBLE)) AS totals
+    FROM invoice_lines GROUP BY invoice_id),
+once AS (
+    SELECT invoice_id, count(*) AS n, sum(coalesce(CAST(line_total AS DOUBLE), 0)) AS total
+    FROM (SELECT DISTINCT * FROM invoice_lines) GROUP BY invoice_id)
+SELECT i.invoice_id, i.n AS "rows", i.n - o.n AS repeated_rows, i.stated AS stated_total,
+       round(i.total, 2) AS lines_total,
+       i.n > o.n AND len(list_filter(i.totals, lambda t: t IS NULL OR abs(t - o.total) > 0.005)) = 0 AS explained
+FROM invoices i JOIN once o USING (invoice_id)
+WHERE len(list_filter(i.totals, lambda t: t IS NULL OR abs(t - i.total) > 0.005)) > 0"""

@@ -48,21 +48,29 @@ PAIRS = {
     "duplicate_key_report": (jobs.duplicate_key_report, sql.DUPLICATE_KEY_REPORT),
     "discount_overlap_report": (jobs.discount_overlap_report, sql.DISCOUNT_OVERLAP_REPORT),
     "fact_fanout_report": (jobs.fact_fanout_report, sql.FACT_FANOUT_REPORT),
+    "promotion_results": (jobs.promotion_results, sql.PROMOTION_RESULTS),
+    "store_sales_monthly": (jobs.store_sales_monthly, sql.STORE_SALES_MONTHLY),
+    "customer_cohorts": (jobs.customer_cohorts, sql.CUSTOMER_COHORTS),
+    "invoice_total_check": (jobs.invoice_total_check, sql.INVOICE_TOTAL_CHECK),
 }
 
 
-def norm(v):
+# Long sums of money, whose last digits depend on the order of the rows.
+SUMS = {"promotion_results", "store_sales_monthly"}
+
+
+def norm(v, digits=9):
     if isinstance(v, float):
-        return "NaN" if math.isnan(v) else round(v, 9)
+        return "NaN" if math.isnan(v) else round(v, digits) + 0.0
     if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
+        return tuple(norm(x, digits) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v
 
 
-def bag(rows):
-    return Counter(tuple(norm(x) for x in r) for r in rows)
+def bag(rows, digits=9):
+    return Counter(tuple(norm(x, digits) for x in r) for r in rows)
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -82,7 +90,8 @@ def test_job_matches_sql(spark, folder, name):
     job, statement = PAIRS[name]
     got = job(spark, path).collect()
     want = con.sql(statement).fetchall()
-    assert bag(got) == bag(want)
+    digits = 4 if name in SUMS else 9
+    assert bag(got, digits) == bag(want, digits)
 
 
 def test_sorted_report_order(spark, data_dir):
