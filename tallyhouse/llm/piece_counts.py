@@ -18,8 +18,6 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tokens import CHUNK
-
 WORD_END = 256  # follows a word's last byte
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 MAX_WORDS = 500_000
@@ -108,7 +106,7 @@ def count_pieces(docs: DataFrame, vocabulary: str) -> DataFrame:
             totals = []
             for text in batch["text"]:
                 words = total = 0
-                for chunk in CHUNK.findall(text or ""):
+                for chunk in (text or "").split(" "):
                     if (counts := known.get(chunk)) is None:
                         found = WORDS.findall(unicodedata.normalize("NFC", chunk).lower())
                         counts = len(found), sum(pieces.count(w.encode()) for w in found)

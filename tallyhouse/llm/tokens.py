@@ -3,16 +3,10 @@
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from struct import pack
 
-# A word with the white space before it, or white space at the end.  Both public
-# vocabularies always split between a word and the white space that follows it, so
-# the ids of a text are those of its chunks in a row.  Separators 1C-1F are white
-# space to Python alone.
-CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 MAX_WORDS = 1_000_000
 CHARACTERS_AT_ONCE = 1 << 22
 LONG_WORD = 64
@@ -26,24 +20,40 @@ class WordCachingEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit integers."""
+        """Each text's ids as little-endian unsigned 32-bit integers.
+
+        Both public vocabularies always split before a space that stands between a word and
+        another, so a text's ids are those of its first word and of each later one with its
+        space.  A text with more white space after a space is encoded whole.
+        """
         known = self.known
         if len(known) > MAX_WORDS:
             known.clear()
-        chunks = [CHUNK.findall(text) for text in texts]
-        new = list(set().union(*chunks).difference(known))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = found.ids
-            known[chunk] = pack(f"<{len(ids)}I", *ids)
-        out = [b"".join(map(known.__getitem__, c)) for c in chunks]
-        for chunk in new:
-            if len(chunk) > LONG_WORD:
-                del known[chunk]
+        words = [text.split(" ") for text in texts]
+        firsts = self.ids([w.pop(0) for w in words])
+        new = list(set().union(*words).difference(known))
+        known.update(zip(new, self.ids([f" {word}" for word in new])))
+        for word in new:
+            if not word or word[0].isspace():
+                known[word] = None  # so that joining fails
+        out = []
+        for text, first, rest in zip(texts, firsts, words):
+            try:
+                out.append(first + b"".join(map(known.__getitem__, rest)))
+            except TypeError:
+                out += self.ids([text])
+        for word in new:
+            if len(word) > LONG_WORD:
+                del known[word]
         return out
 
+    def ids(self, texts: list[str]) -> list[bytes]:
+        found = (encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
+        return [pack(f"<{len(ids)}I", *ids) for ids in found]
+
     def encode_each(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of one text after another, `CHARACTERS_AT_ONCE` encoded together; None is empty."""
         held, size = [], 0
