@@ -30,9 +30,12 @@ def truncate_load(
     specs: Mapping[str, TableSpec],
     namespace_location: str | None = None,
     max_jobs: int = DEFAULT_CONCURRENT_JOBS,
+    load_day: str | None = None,
 ) -> DataFrame:
     """Replace each declared bronze table with its landed ``<table>.parquet``.
 
+    ``load_day`` dates the rows of tables partitioned by ingestion day; rows of
+    earlier load days are replaced too.
     Columns bind by name.  A file lacking a declared column fails that table's
     load before anything is written, leaving the table as it was.  Tables load
     as concurrent jobs.  Returns (table_name, row_count) per table, counted
@@ -45,7 +48,7 @@ def truncate_load(
 
     def load(name: str, spec: TableSpec) -> None:
         rows = read_declared(spark, table_path(landing_folder, name), spec.schema)
-        write_table(spark, rows, spec, mode="overwrite")
+        write_table(spark, rows, spec, mode="overwrite", load_day=load_day)
 
     run_all([lambda n=n, s=s: load(n, s) for n, s in specs.items()], max_jobs)
     parts = [spark.table(spec.qualified).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

@@ -22,8 +22,9 @@ inserted in table order), never by position.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,12 @@ def create_table(spark: SparkSession, spec: TableSpec, namespace_location: str |
     spark.sql(f"CREATE TABLE IF NOT EXISTS {spec.qualified} ({cols}) USING parquet{partition}")
 
 
+def declare_tables(spark: SparkSession, specs: Iterable[TableSpec]) -> None:
+    """Create every table that is absent, empty; existing tables and their rows stay as they are."""
+    for spec in specs:
+        create_table(spark, spec)
+
+
 def require_non_null(df: DataFrame, schema: StructType) -> DataFrame:
     """Fail the task on a NULL in any non-nullable field."""
     out = []
@@ -123,10 +130,16 @@ def write_table(
         rows = cluster(rows, spec.clustering, spec.partitioning is not None)
     elif spec.partitioning is not None:
         rows = rows.hint("rebalance", PARTITION_COLUMN)
-    table_cols = spark.table(spec.qualified).columns
+    rows = rows.select(*[_q(c) for c in spark.table(spec.qualified).columns])
+    if mode == "append" or spec.partitioning is None:
+        rows.write.insertInto(spec.qualified, overwrite=(mode == "overwrite"))
+        return
+    # Only writes to a path take the scope as an option; inserts follow the session's setting.
+    path = spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified}").where("col_name = 'Location'").first()["data_type"]
     scope = "dynamic" if replace == "partitions" else "static"
-    writer = rows.select(*[_q(c) for c in table_cols]).write.option("partitionOverwriteMode", scope)
-    writer.insertInto(spec.qualified, overwrite=(mode == "overwrite"))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
+     .partitionBy(PARTITION_COLUMN).parquet(path))
+    spark.sql(f"MSCK REPAIR TABLE {spec.qualified} SYNC PARTITIONS")
 
 
 def write_partitioned_by_day(df: DataFrame, path: str, ts_column: str | None = None, load_day: str | None = None,
@@ -222,3 +235,20 @@ def table_row_counts(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def partition_row_counts(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:
+    """(namespace, table_name, partition_date, row_count) of each table's day partitions.
+
+    A table that is unpartitioned or empty has one row without a date.
+    """
+    parts = []
+    for spec in specs:
+        rows = spark.table(spec.qualified)
+        count = F.count(F.lit(1)).alias("row_count")
+        counts = rows.agg(F.lit(None).cast("date").alias(PARTITION_COLUMN), count)
+        if spec.partitioning is not None:
+            counts = rows.groupBy(PARTITION_COLUMN).agg(count).union(counts.where("row_count = 0"))
+        parts.append(counts.select(F.lit(spec.namespace).alias("namespace"), F.lit(spec.name).alias("table_name"),
+                                   PARTITION_COLUMN, "row_count"))
+    return reduce(DataFrame.union, parts)

@@ -82,9 +82,14 @@ BRONZE_COLUMNS: dict[str, tuple[str, ...]] = {
 BRONZE_TABLES: tuple[str, ...] = tuple(BRONZE_COLUMNS)
 
 
-def bronze_specs(namespace: str = "bronze") -> dict[str, TableSpec]:
-    """All-text bronze tables, one per extract."""
-    return {name: TableSpec(name, namespace, text_schema(cols)) for name, cols in BRONZE_COLUMNS.items()}
+Layout = tuple[Partitioning | None, tuple[str, ...]]
+
+
+def bronze_specs(namespace: str = "bronze", layouts: dict[str, Layout] | None = None) -> dict[str, TableSpec]:
+    """All-text bronze tables, one per extract; ``layouts`` as for `silver_specs`."""
+    layouts = layouts or {}
+    return {name: TableSpec(name, namespace, text_schema(cols), *layouts.get(name, (None, ())))
+            for name, cols in BRONZE_COLUMNS.items()}
 
 
 S, L, D, DT, TS = StringType(), LongType(), DoubleType(), DateType(), TimestampNTZType()
@@ -116,8 +121,6 @@ SILVER_TABLES: tuple[str, ...] = (
 )
 
 
-Layout = tuple[Partitioning | None, tuple[str, ...]]
-
 # A layout for large warehouses: the fact partitioned by sale day, clustered by
 # store then customer, so day filters prune partitions and store filters skip files.
 FACT_BY_DAY: dict[str, Layout] = {"transactions": (Partitioning("TIME", "date"), ("store_id", "customer_id"))}
@@ -126,11 +129,8 @@ FACT_BY_DAY: dict[str, Layout] = {"transactions": (Partitioning("TIME", "date"),
 def silver_specs(namespace: str = "silver", layouts: dict[str, Layout] | None = None) -> dict[str, TableSpec]:
     """Silver table specs; ``layouts`` maps a table to (partitioning, clustering columns)."""
     layouts = layouts or {}
-    out = {}
-    for name in SILVER_TABLES:
-        partitioning, clustering = layouts.get(name, (None, ()))
-        out[name] = TableSpec(name, namespace, SILVER_SCHEMAS[name], partitioning, tuple(clustering))
-    return out
+    return {name: TableSpec(name, namespace, SILVER_SCHEMAS[name], *layouts.get(name, (None, ())))
+            for name in SILVER_TABLES}
 
 
 RECONCILIATION_SCHEMA = typed_schema([

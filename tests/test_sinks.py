@@ -7,9 +7,10 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, TimestampNTZType
 
 from tallyhouse.sinks import tables as sinks
-from tallyhouse.specs import Partitioning, TableSpec, text_schema
+from tallyhouse.specs import Partitioning, TableSpec, text_schema, typed_schema
 
 
 def ns_name(base):
@@ -123,3 +124,28 @@ def test_frequent_cluster_value_spans_files(spark, scratch):
     assert written.where("k = 'hot'").select("file").distinct().count() > 2
     for part in written.groupBy("file").agg(F.collect_list("k").alias("ks")).collect():
         assert part.ks == sorted(part.ks)
+
+
+@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
+def test_replacing_some_days_or_all(spark, scratch, session_mode):
+    spec = TableSpec("t", f"days_{uuid.uuid4().hex[:8]}", typed_schema([("n", LongType()), ("at", TimestampNTZType())]),
+                     Partitioning("TIME", "at"))
+    sinks.ensure_namespace(spark, spec.namespace, f"{scratch}/{spec.namespace}.db")
+
+    def write(n, day, **how):
+        row = spark.sql(f"SELECT {n}L AS n, CAST({day} AS timestamp_ntz) AS at")
+        sinks.write_table(spark, row, spec, **how)
+        return sorted(r["n"] for r in spark.table(spec.qualified).collect())
+
+    setting = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, session_mode)
+    try:
+        write(1, "'2024-01-01'")
+        write(2, "'2024-01-02'")
+        assert write(3, "NULL") == [1, 2, 3]
+        assert write(4, "'2024-01-02'", mode="overwrite", replace="partitions") == [1, 3, 4]
+        assert write(5, "NULL", mode="overwrite", replace="partitions") == [1, 4, 5]
+        assert write(6, "'2024-01-03'", mode="overwrite") == [6]
+    finally:
+        spark.conf.set(setting, before)
