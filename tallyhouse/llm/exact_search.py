@@ -57,7 +57,7 @@ def nearest_by_product(table: DataFrame, queries: DataFrame, k: int, id_column:
 
     def approximate(batches):
         for batch in batches:
-            cells = [b"".join(np.uint8(np.clip(np.searchsorted(e, x, "right") - 1, 0, CELLS - 2)).tobytes()
+            cells = [b"".join(np.uint8(np.clip(np.searchsorted(e, x, "right") - 1, 0, CELLS - 1)).tobytes()
                               for e, x in zip(edges[d], v))
                      for d, v in zip(batch["dims"], batch["vector"])]
             yield batch[["uid", "id", "dims"]].assign(cells=cells)
@@ -67,7 +67,7 @@ def nearest_by_product(table: DataFrame, queries: DataFrame, k: int, id_column:
             return pd.DataFrame(columns=["query", "candidate", "low", "high"])
         cells = np.frombuffer(b"".join(rows["cells"]), "u1").reshape(len(rows), -1)
         of_dim = np.arange(cells.shape[1])
-        least, most = edges[key[0]][of_dim, cells], edges[key[0]][of_dim, cells + 1]
+        least, most = edges[key[0]][of_dim, cells], edges[key[0]][:, 1:][of_dim, cells]  # a byte's 255 + 1 is 0
         q = np.stack(asking["vector"])
         up, down = np.maximum(q, 0), np.minimum(q, 0)
         high, low = up @ most.T + down @ least.T, up @ least.T + down @ most.T

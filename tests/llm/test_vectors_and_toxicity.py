@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pytest
 
+from tallyhouse.llm import exact_search
 from tallyhouse.llm.exact_search import nearest_by_product
 from tallyhouse.llm.projected_search import chi_square_share, nearest_by_cosine
 from tallyhouse.llm.toxicity import held_out, score_toxicity, train_toxicity
@@ -42,6 +43,20 @@ def test_exact_products(vectors):
     assert nearest_by_product(table.limit(0), table, k=3).count() == 0
 
 
+def test_exact_products_beyond_the_sampled_values(spark, monkeypatch):
+    monkeypatch.setattr(exact_search, "SAMPLE_ROWS", 50)
+    tails = np.random.default_rng(2).standard_t(2, (2000, 2)).clip(-90, 90)
+    close = np.column_stack([np.zeros(1000), 127.5 + np.arange(1000) / 10_000])
+    values = np.concatenate([[[1, 1], [128, 0]], close, tails])  # row 1 alone holds the largest first component
+    table = spark.createDataFrame([(n, v, 0, 1, "u") for n, v in enumerate(values.astype("f4").tolist())], VECTORS)
+    found = nearest_by_product(table, table.where("vec_id % 100 = 0"), k=10).collect()
+    whole = np.floor(1024 * values.astype("f4").astype("f8")).astype("i8")
+    for query in range(0, len(values), 100):
+        scores = sorted((-int(s), n) for n, s in enumerate(whole @ whole[query]) if n != query)
+        got = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
+        assert [g[1:] for g in got] == [(n, -s) for s, n in scores[:10]]
+
+
 def test_near_cosines_reach_nine_tenths(vectors):
     table, rows = vectors
     found = nearest_by_cosine(table, table.where("vec_id % 50 = 0"), k=5).collect()
