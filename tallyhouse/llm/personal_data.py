@@ -22,7 +22,9 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 # Numbers that no plain pattern may know: 5 or more digits with inner marks, up to 3 letters first.
-IDENTIFIER = r"(?<![\w@.+/-])[A-Z]{0,3}[0-9][0-9./-]{3,}+(?<=[0-9])(?!\w)"
+# A match ends at the last digit; marks after it, such as a full stop, belong to the sentence.
+IDENTIFIER = (r"(?<![\w@.+/-])[A-Z]{0,3}(?=[0-9][0-9./-]{2,}[0-9])"
+              r"[0-9]++(?:[./-]++[0-9]++)*+(?!\w)")
 CONTEXT = r"(\S+\s+\S+)\s*$"
 SPAN = "array<struct<place: int, start: int, end: int, kind: string>>"
 
