@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.mixing import mix_sources
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.personal_data import find_personal_data, redact
-from tallyhouse.llm.shingle_join import near_duplicates
-from tallyhouse.llm.storage import keep
+from tallyhouse.llm.shingle_join import duplicate_groups
+from tallyhouse.llm.storage import broadcast_if_small, keep
 from tallyhouse.llm.tokens import tokenizer_path
 from tallyhouse.llm.toxicity import score_toxicity, train_toxicity
 
@@ -28,11 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest doc_id of each group of near duplicates.
 
-    Documents without words or without a doc_id stay; rows equal in all columns count once.
+    If several rows of a group have that doc_id, one of them stays.  Documents without words
+    or without a doc_id stay; rows equal in all columns count once.
     """
-    groups = near_duplicates(docs)
-    others = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns).distinct()
+    groups = keep(duplicate_groups(docs).where("doc_id IS NOT NULL AND n_shingles > 0"), "groups")
+    lowest = groups.where("doc_id = component_id")
+    shared = keep(lowest.groupBy("root").agg(F.min("text_key").alias("first"), F.max("text_key").alias("last"))
+                  .where("first < last"), "shared-ids")
+    others = (groups.where("component_id < doc_id").select("doc_id", "text_key")
+              .union(lowest.join(broadcast_if_small(shared), "root").where("text_key > first")
+                     .select("doc_id", "text_key")).distinct())
+
+    # What is left of a group has one doc_id and text, but may differ in other columns.
+    grouped = F.isnotnull("doc_id") & F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.struct("*").alias("row"),
+                       F.when(~grouped, F.struct("*")).alias("alone"))
+    return (rows.join(others, ["doc_id", "text_key"], "left_anti").groupBy("doc_id", "text_key", "alone")
+            .agg(F.min("row").alias("row")).select("row.*"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -240,6 +240,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     equal sets are one node of the graph, so copies are never paired with each other.  A
     component without any doc_id has a NULL one.
     """
+    return duplicate_groups(docs, width, percent).drop("root")
+
+
+def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """`near_duplicates` with ``root``, a number of each component's own; NULL without words.
+
+    Where doc_ids repeat, components of different texts can have one component_id.
+    """
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
                        F.isnull("doc_id").alias("no_id"), F.xxhash64("text").alias("text_key"), "text")
     signed = keep(signatures(docs, width, percent, common_shingles(docs, width)), "signatures")
@@ -284,8 +292,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     roots = keep(nodes.select("node", "digest", "low_id").join(components(links), "node", "left")
                  .withColumn("root", F.coalesce("root", "node")), "joined")
     lowest = roots.groupBy("root").agg(F.min("low_id").alias("component_id"))
-    of_digest = keep(roots.join(lowest, "root").select("digest", "component_id"), "components")
+    of_digest = keep(roots.join(lowest, "root").select("digest", "component_id", "root"), "components")
     return signed.drop("counts", "keys").join(of_digest, "digest", "left").select(
         own_id.alias("doc_id"), F.col("size").alias("n_shingles"),
         F.when(F.col("size") > 0, F.col("component_id")).otherwise(own_id).alias("component_id"),
-        "text_key")
+        "text_key", "root")

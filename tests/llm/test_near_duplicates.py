@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from corpus_pipeline import drop_near_duplicates
 from tallyhouse.llm.components import components
 from tallyhouse.llm.shingle_join import near_duplicates, tree_pairs
 
@@ -50,6 +51,22 @@ def test_links_match_all_pairs(documents):
     assert sorted(map(tuple, found), key=str) == all_pairs(rows)
 
 
+def test_one_row_of_each_group_stays_where_ids_repeat(documents, spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(f"{x}{rng.randrange(10**6)}" for _ in range(60)) for x in "abcde")
+    rows = [(1, a, "s"), (2, a + " end", "s"), (2, b, "s"),  # b is no copy, though its id has one
+            (3, c, "s"), (3, c + " end", "s"), (3, d, "s"),  # copies under one id, and another text
+            (4, e, "s"), (4, e, "t"), (2, None, "s"), (2, " ", "s"), (2, " ", "t"), (None, a, "s"), (None, a, "t"),
+            (1, a, "s")]
+    table = documents(rows)
+    left = drop_near_duplicates(spark, table, "")
+    assert left.columns == table.columns
+    found = [(r.doc_id, (r.text or "").removesuffix(" end"), r.source) for r in left.collect()]
+    assert sorted(found, key=str) == sorted([
+        (1, a, "s"), (2, b, "s"), (3, c, "s"), (3, d, "s"), (4, e, "s"), (2, "", "s"), (2, " ", "s"), (2, " ", "t"),
+        (None, a, "s"), (None, a, "t")], key=str)
+
+
 def test_empty_table(documents):
     assert near_duplicates(documents([])).count() == 0
 
