@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = re.compile(r"[^\W\d_]+")
+LONG_WORD = re.compile(r"\S{3,}")
 BEGINNINGS = (4, 5, 6)
 LEXICON_VOTERS = 12
 MAX_FEATURES = 400
@@ -37,7 +39,8 @@ def word_features(word: str) -> tuple[str, ...]:
 
 def patterns(text: str, hits: int) -> list[bool]:
     """Votes that use no single word: shouting, outcry, and several lexicon hits."""
-    return [sum(w.isupper() and len(w) > 2 for w in text[:20_000].split()) >= 5,
+    shouted = (w for w in LONG_WORD.finditer(text) if w[0].isupper())
+    return [len(list(islice(shouted, 5))) == 5,
             text.count("!") + text.count("?") >= 5, hits >= 3, hits >= 6]
 
 

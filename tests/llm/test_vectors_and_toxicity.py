@@ -9,7 +9,7 @@ import pytest
 from tallyhouse.llm import exact_search
 from tallyhouse.llm.exact_search import nearest_by_product
 from tallyhouse.llm.projected_search import chi_square_share, nearest_by_cosine
-from tallyhouse.llm.toxicity import held_out, score_toxicity, train_toxicity
+from tallyhouse.llm.toxicity import held_out, patterns, score_toxicity, train_toxicity
 
 VECTORS = "vec_id long, embedding array<float>, label int, id int, uid string"
 
@@ -99,6 +99,12 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert max(r.score for r in scored if r.doc_id in (9000, 9001)) < 0.5
 
 
+def test_shouting_counts_anywhere_in_a_text():
+    calm = "calm words OK " * 3000
+    assert patterns(calm + "YOU ALL GET OUT NOW", 0)[0] and patterns("YOU ALL " + calm + "GET OUT NOW", 0)[0]
+    assert not patterns(calm + "ALL GET OUT NOW", 0)[0]
+
+
 def test_toxicity_without_examples(spark, documents):
     table = documents([(1, "some text", "a")])
     model = train_toxicity(table, spark.createDataFrame([], "doc_id long, toxic int"))
