@@ -23,7 +23,6 @@ WORD = re.compile(r"[^\W\d_]+")
 LONG_WORD = re.compile(r"\S{3,}")
 BEGINNINGS = (4, 5, 6)
 LEXICON_VOTERS = 12
-MAX_FEATURES = 400
 MAX_WORDS = 300_000
 FOLDS = 5
 
@@ -106,7 +105,7 @@ def toxic_lexicon(rows: DataFrame) -> list[str]:
              + F.when(F.col("clean") > 0, F.col("clean") * F.log((1 - part) / (1 - share))).otherwise(0))
     telling = (counts.where((F.col("feature") != "") & (F.col("toxic") > 2) & (part > share))
                .withColumn("ratio", ratio).where(F.col("ratio") > math.log(counts.count()))
-               .orderBy(F.desc("ratio"), "feature").limit(MAX_FEATURES).toPandas())
+               .orderBy(F.desc("ratio"), "feature").toPandas())
     counts.unpersist()
     return list(telling["feature"])
 
@@ -153,19 +152,26 @@ def inferred_labels(votes: np.ndarray, marked: np.ndarray, rounds: int = 25) ->
     return belief
 
 
-def train_linear(hits: list[set[int]], belief: np.ndarray, size: int, steps: int = 1500) -> np.ndarray:
-    """Logistic regression on soft labels, by accelerated gradient steps."""
-    x = np.zeros((len(hits), size + 1), "f4")
-    x[:, size] = 1
-    for row, found in enumerate(hits):
-        x[row, list(found)] = 1
-    direction = np.ones(size + 1, "f4")
+def train_linear(hits: list[np.ndarray], belief: np.ndarray, size: int, steps: int = 1500) -> np.ndarray:
+    """Logistic regression on soft labels, by accelerated gradient steps.
+
+    Only the entries that texts hold are stored, so the lexicon may be of any size.
+    """
+    rows, entries = np.repeat(np.arange(len(hits)), [len(h) for h in hits]), np.concatenate(hits)
+
+    def sums(weights: np.ndarray) -> np.ndarray:
+        return np.bincount(rows, weights[entries], len(hits)) + weights[size]
+
+    def by_entry(values: np.ndarray) -> np.ndarray:
+        return np.append(np.bincount(entries, values[rows], size), values.sum())
+
+    direction = np.ones(size + 1)
     for _ in range(20):  # the steepest curvature bounds the step
-        direction = x.T @ (x @ (direction / np.linalg.norm(direction)))
-    rate = 4 * len(x) / np.linalg.norm(direction)
-    weights = ahead = np.zeros(size + 1, "f4")
+        direction = by_entry(sums(direction / np.linalg.norm(direction)))
+    rate = 4 * len(hits) / np.linalg.norm(direction)
+    weights = ahead = np.zeros(size + 1)
     for step in range(steps):
-        slope = x.T @ (1 / (1 + np.exp(-(x @ ahead))) - belief.astype("f4")) / len(x)
+        slope = by_entry(1 / (1 + np.exp(-sums(ahead))) - belief) / len(hits)
         new = ahead - rate * (slope + 1e-5 * ahead)
         ahead, weights = new + step / (step + 3) * (new - weights), new
     return weights
@@ -189,8 +195,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000
                                 "patterns": [patterns(t, len(f)) for t, f in zip(batch["text"], found)]})
 
     sample = rows.mapInPandas(vote, "hits array<int>, toxic int, patterns array<boolean>").toPandas()
-    hits = [set(map(int, h)) for h in sample["hits"]]
-    slices = np.array([[any(f % LEXICON_VOTERS == v for f in h) for v in range(LEXICON_VOTERS)] for h in hits])
+    hits = [np.array(h, "i4") for h in sample["hits"]]
+    slices = np.array([np.bincount(h % LEXICON_VOTERS, minlength=LEXICON_VOTERS) > 0 for h in hits])
     votes = np.column_stack([slices, np.stack(sample["patterns"])])
     belief = inferred_labels(votes, sample["toxic"].to_numpy())
     return ToxicityModel(lexicon, train_linear(hits, belief, len(lexicon)))

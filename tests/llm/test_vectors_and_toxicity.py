@@ -99,6 +99,17 @@ def test_toxicity_on_held_out_texts(spark, documents):
     assert max(r.score for r in scored if r.doc_id in (9000, 9001)) < 0.5
 
 
+def test_every_telling_word_is_learned(spark, documents):
+    rng = random.Random(2)
+    insults = ["".join(rng.choices("bcdfghklmnprstvz", k=8)) for _ in range(150)]  # each with beginnings of its own
+    texts = [f"you {insults[n // 5 % 150]} there" if n % 5 == 0 else "you are there" for n in range(9000)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(9000)], "doc_id long, toxic int")
+    model = train_toxicity(documents([(n, t, "a") for n, t in enumerate(texts)]), labels)
+    assert set(insults) <= set(model.lexicon)
+    scored = score_toxicity(documents([(n, f"you {w}", "a") for n, w in enumerate([*insults, "are"])]), model)
+    assert [r.row.doc_id for r in scored.collect() if r.score < 0.5] == [150]
+
+
 def test_shouting_counts_anywhere_in_a_text():
     calm = "calm words OK " * 3000
     assert patterns(calm + "YOU ALL GET OUT NOW", 0)[0] and patterns("YOU ALL " + calm + "GET OUT NOW", 0)[0]
