@@ -14,6 +14,7 @@ from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.personal_data import find_personal_data, personal_digest
 from tallyhouse.llm.piece_counts import count_pieces
 from tallyhouse.llm.projected_search import nearest_by_cosine
+from tallyhouse.llm.quality import score_quality, train_quality
 from tallyhouse.llm.secrets import find_secrets, secret_digest
 from tallyhouse.llm.shingle_join import near_duplicates
 from tallyhouse.llm.storage import work_folder
@@ -93,3 +94,15 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_toxicity(docs, model).select(
         "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, learned from labels outside the held-out fifth.
+
+    Few texts are bad, and losing a good one costs more, so 0.3 is enough to pass.
+    """
+    docs = documents(spark, folder)
+    weights = train_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return score_quality(docs, weights).select(
+        "row.doc_id", held_out(F.col("row.doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
