@@ -26,7 +26,6 @@ from tallyhouse.operators.dedup import distinct_rows
 from tallyhouse.operators.joins import (
     bridge,
     explode_tokens,
-    fit_for_broadcast,
     interval_lookup,
     left_lookup,
     swap_key,
@@ -224,9 +223,9 @@ def sales_key_lookups(spark: SparkSession, folder: str) -> DataFrame:
     lookups = [("employees", "employee_id", "_employee_sid"), ("sizes", "size", "_size_sid"),
                ("stores", "store_id", "_store_sid"), ("customers", "customer_id", "_customer_sid"),
                ("products", "product_id", "_product_sid")]
-    fits = fit_for_broadcast([dims.bound(dim) for dim, _, _ in lookups])
-    for (dim, key, out), fit in zip(lookups, fits):
-        t = left_lookup(t, getattr(dims, dim), key, key, [("id", out)], fits=fit)
+    fits = dims.fits(*(dim for dim, _, _ in lookups))
+    for dim, key, out in lookups:
+        t = left_lookup(t, getattr(dims, dim), key, key, [("id", out)], fits=fits[dim])
     return t.select(
         "invoice_id", "line", F.col("_customer_sid").alias("customer_id"), F.col("_product_sid").alias("product_id"),
         F.col("_size_sid").alias("size_id"), F.col("_store_sid").alias("store_id"),

@@ -21,36 +21,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import split_literal
-
-DEFAULT_BROADCAST_ROWS = 1_000_000
-BROADCAST_BYTES = 256 << 20
+from tallyhouse.operators.sizes import DEFAULT_BROADCAST_ROWS, choose_broadcasts, measure_sizes
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows and `BROADCAST_BYTES` of text."""
+    """Whether ``df`` has at most ``max_rows`` rows and `BROADCAST_BYTES` of data."""
     return fit_for_broadcast([df], max_rows)[0]
 
 
 def fit_for_broadcast(dfs: Sequence[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[bool]:
-    """For each DataFrame, whether it has at most ``max_rows`` rows and `BROADCAST_BYTES` of text.
-
-    All checks run as one Spark job, a union of partially aggregated sums.
-    """
-    if not dfs:
-        return []
-    parts = [df.agg(F.count(F.lit(1)).alias("n"), _text_bytes(df).alias("size"))
-             .select(F.lit(i).alias("i"), "n", "size") for i, df in enumerate(dfs)]
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    fits = {r["i"]: r["n"] <= max_rows and r["size"] <= BROADCAST_BYTES for r in union.collect()}
-    return [fits[i] for i in range(len(dfs))]
-
-
-def _text_bytes(df: DataFrame) -> Column:
-    sizes = [F.coalesce(F.octet_length(F.col(f"`{f.name}`")), F.lit(0)).cast("bigint")
-             for f in df.schema if f.dataType.typeName() == "string"]
-    return F.coalesce(F.sum(sum(sizes[1:], sizes[0])), F.lit(0)) if sizes else F.lit(0).cast("bigint")
+    """For each DataFrame, whether to broadcast it in a plan that joins them all (see `choose_broadcasts`)."""
+    chosen = choose_broadcasts(measure_sizes({str(i): df for i, df in enumerate(dfs)}), max_rows)
+    return [chosen[str(i)] for i in range(len(dfs))]
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, fits: bool | None = None) -> DataFrame:
@@ -174,14 +156,16 @@ def bridge(
     right_out: str,
     dim_id: str = "id",
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    fits: tuple[bool, bool] | None = None,
 ) -> DataFrame:
     """Resolve both halves of natural-key pairs to surrogate keys with two inner joins.
 
-    Both dimension sides are size-checked in one job and broadcast when small.
+    Both dimension sides are broadcast when ``fits`` says so, or, by default, when one job that
+    counts them proves them small.
     """
     left = left_dim.select(F.col(left_dim_key).alias("_bl_k"), F.col(dim_id).alias("_bl_v"))
     right = right_dim.select(F.col(right_dim_key).alias("_br_k"), F.col(dim_id).alias("_br_v"))
-    left_fits, right_fits = fit_for_broadcast([left, right], max_broadcast_rows)
+    left_fits, right_fits = fits or fit_for_broadcast([left, right], max_broadcast_rows)
     left, right = bounded_broadcast(left, fits=left_fits), bounded_broadcast(right, fits=right_fits)
     step = pairs.join(left, pairs[left_key] == left["_bl_k"], "inner")
     step = step.join(right, step[right_key] == right["_br_k"], "inner")

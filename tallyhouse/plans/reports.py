@@ -34,7 +34,6 @@ from tallyhouse.functions.names import normalize_column_names
 from tallyhouse.operators.dedup import distinct_rows
 from tallyhouse.operators.joins import (
     bounded_broadcast,
-    fit_for_broadcast,
     in_interval,
     interval_side,
     month_number,
@@ -115,9 +114,9 @@ def orphan_key_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions | N
                ("size", "size", "sizes"), ("store", "store_id", "stores"), ("employee", "employee_id", "employees")]
     sides = [known(getattr(dims, dim), col) for _, col, dim in lookups]
     campaigns = interval_side(dims.discounts, "discount", "start_date", "end_date", []).distinct()
-    fits = fit_for_broadcast([dims.bound(dim) for _, _, dim in lookups] + [campaigns])
-    sides = [F.broadcast(side) if fit else side for side, fit in zip(sides, fits)]
-    if fits[-1]:
+    fits = dims.fits(*(dim for _, _, dim in lookups), "campaign_months")
+    sides = [F.broadcast(side) if fits[dim] else side for side, (_, _, dim) in zip(sides, lookups)]
+    if fits["campaign_months"]:
         campaigns = F.broadcast(campaigns)
 
     parts = [_unmatched(counted(col), side, name) for (name, col, _), side in zip(lookups, sides)]
@@ -234,11 +233,11 @@ def fact_fanout_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions |
     campaigns = bounded_broadcast(interval_side(dims.discounts, "discount", "start_date", "end_date", []))
     dcount = (sold.join(campaigns, in_interval(sold["_d_k"], sold["_d_day"], campaigns))
               .groupBy("_d_k", "_d_day").agg(F.count(F.lit(1)).alias("_d_n")))
-    fits = fit_for_broadcast([dims.bound(dim) for dim, _, _, _ in lookups] + [dcount])
-    for (dim, fact_col, _, name), side, fit in zip(lookups, sides, fits):
-        side = F.broadcast(side) if fit else side
+    fits = dims.fits(*(dim for dim, _, _, _ in lookups))
+    for (dim, fact_col, _, name), side in zip(lookups, sides):
+        side = F.broadcast(side) if fits[dim] else side
         t = t.join(side, t[fact_col] == side[f"_{name}_k"], "left").drop(f"_{name}_k")
-    dcount = F.broadcast(dcount) if fits[-1] else dcount
+    dcount = bounded_broadcast(dcount)
     t = t.join(dcount, (t["rate"] == dcount["_d_k"]) & (calendar_day(t["date"]) == dcount["_d_day"]), "left")
     fan = F.lit(1).cast("bigint")
     for name in ("c", "p", "s", "e", "z", "d"):

@@ -16,9 +16,9 @@ numeric rate and a range holding the sale's day, keeping every match.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.casts import calendar_day, strict_bigint, strict_date, strict_datetime, strict_double
@@ -28,18 +28,18 @@ from tallyhouse.functions.stringify import stringify_inferred_tables
 from tallyhouse.functions.text import trim_unicode
 from tallyhouse.operators.dedup import distinct_rows
 from tallyhouse.operators.joins import (
-    DEFAULT_BROADCAST_ROWS,
     bridge,
     explode_tokens,
-    fit_for_broadcast,
     has_at_most,
     interval_lookup,
-    interval_side,
     left_lookup,
+    month_number,
+    range_months,
     swap_key,
 )
 from tallyhouse.operators.partitioning import spread_thin_input
 from tallyhouse.operators.project import publish_columns, rename_columns
+from tallyhouse.operators.sizes import DEFAULT_BROADCAST_ROWS, SideSize, choose_broadcasts, measure_sizes
 from tallyhouse.operators.window import flag_newest
 from tallyhouse.specs import BRONZE_COLUMNS, SILVER_SCHEMAS
 
@@ -167,15 +167,18 @@ def keyed_employees(
     return with_surrogate_key(swapped, "employees", salt)
 
 
-DIMENSIONS = ("customers", "stores", "products", "sizes", "discounts", "employees")
+LOOKUP_KEYS = {"customers": "customer_id", "stores": "store_id", "products": "product_id", "sizes": "size",
+               "discounts": "discount", "employees": "employee_id"}
+DIMENSIONS = tuple(LOOKUP_KEYS)
 
 
 @dataclass
 class KeyedDimensions:
     """Keyed stages: surrogate ``id`` plus the natural key the lookups need.
 
-    ``bounds`` optionally maps a dimension to a DataFrame with at least as
-    many rows that is cheaper to count, for broadcast checks (see `row_bounds`).
+    ``sizes`` are the sizes of the lookup sides, or upper bounds of them: one for each dimension,
+    and ``campaign_months`` for the months that discounts touch.  Without them, the
+    dimensions themselves are counted when first asked.
     """
 
     customers: DataFrame
@@ -184,52 +187,65 @@ class KeyedDimensions:
     sizes: DataFrame
     discounts: DataFrame
     employees: DataFrame
-    bounds: dict[str, DataFrame] | None = None
+    side_sizes: dict[str, SideSize] = field(default_factory=dict)
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: getattr(self, name) for name in DIMENSIONS}
 
-    def bound(self, name: str) -> DataFrame:
-        return (self.bounds or {}).get(name, getattr(self, name))
+    def fits(self, *names: str, max_rows: int = DEFAULT_BROADCAST_ROWS) -> dict[str, bool]:
+        """Which of the named sides to broadcast in a plan that looks all of them up."""
+        missing = {name: campaign_months(self.discounts) if name == "campaign_months"
+                   else getattr(self, name).select(LOOKUP_KEYS[name])
+                   for name in names if name not in self.side_sizes}
+        self.side_sizes |= measure_sizes(missing)
+        return choose_broadcasts({name: self.side_sizes[name] for name in names}, max_rows)
+
+
+def months_touched(start: str, end: str) -> Column:
+    """How many months a range touches; 0 if it has no start or end, or ends before it starts."""
+    months = month_number(F.col(end)) - month_number(F.col(start)) + 1
+    return F.when(F.col(start) <= F.col(end), months).otherwise(0)
+
+
+def campaign_months(discounts: DataFrame) -> DataFrame:
+    """One row for each month that a discount's range touches."""
+    return range_months(discounts, "start_date", "end_date").select("_month")
+
+
+def bronze_sizes(bronze: Mapping[str, DataFrame]) -> dict[str, SideSize]:
+    """Upper bounds of all lookup sides, from one job that reads only bronze keys, sizes and ranges.
+
+    Keyed customers, stores and products have no more rows than their bronze tables, and
+    employees as many as meet a store.  Sizes and campaigns are deduplicated first:
+    a bound taken before could be far larger than the few distinct values and refuse a
+    broadcast on a heavily skewed key.
+    """
+    keys = {name: conform(bronze[name], name).select(LOOKUP_KEYS[name])
+            for name in ("customers", "stores", "products")}
+    employees = conform(bronze["employees"], "employees").select("employee_id", "store_id")
+    return measure_sizes(keys | {
+        "employees": employees.join(keys["stores"], "store_id").select("employee_id"),
+        "sizes": size_tokens(bronze["products"]).select("size").distinct(),
+        "campaign_months": campaign_months(distinct_rows(discounts_t1(bronze["discounts"]))),
+        "discounts": conform(bronze["discounts"], "discounts").select("discount")})
 
 
 def keyed_dimensions(bronze: Mapping[str, DataFrame], salt: str = "") -> KeyedDimensions:
-    """The six keyed dimensions of a bronze set, lazily, with cheap row bounds for the fact's checks."""
+    """The six keyed dimensions of a bronze set, lazily, with the sizes of their lookup sides."""
+    side_sizes = bronze_sizes(bronze)
+    small = choose_broadcasts({name: side_sizes[name] for name in ("stores", "discounts")})
     stores = keyed_stores(bronze["stores"], salt)
-    # Keyed stores and distinct campaigns have no more rows than their bronze
-    # tables; one job counts both scans for the joins inside the dimensions.
-    stores_small, discounts_small = fit_for_broadcast([bronze["stores"], bronze["discounts"]])
     return KeyedDimensions(
         customers=keyed_customers(bronze["customers"], salt),
         stores=stores,
         products=keyed_products(bronze["products"], salt),
         sizes=keyed_sizes(bronze["products"], salt),
-        discounts=keyed_discounts(bronze["discounts"], salt, discounts_small),
-        employees=keyed_employees(bronze["employees"], stores, salt, stores_fit=stores_small),
-        bounds=row_bounds(bronze, stores_small),
+        discounts=keyed_discounts(bronze["discounts"], salt, small["discounts"]),
+        employees=keyed_employees(bronze["employees"], stores, salt, stores_fit=small["stores"]),
+        side_sizes=side_sizes,
     )
 
 
-def row_bounds(bronze: Mapping[str, DataFrame], stores_small: bool | None = None) -> dict[str, DataFrame]:
-    """DataFrames with at least as many rows as a lookup side, cheaper to count.
-
-    Keyed customers, stores and products have no more rows than their bronze
-    tables, and keyed employees exactly as many as the plain employee-store
-    join; none of these needs a shuffle.  Sizes and campaign months are counted
-    exactly: a bound before their deduplication could be far larger than the
-    few distinct values and refuse a broadcast on a heavily skewed key.
-    """
-    stores = stores_t1(bronze["stores"]).select("store_id")
-    employees = swap_key(employees_t1(bronze["employees"]), stores, "store_id", "store_id", "store_id",
-                         fits=stores_small)
-    return {
-        "customers": bronze["customers"],
-        "stores": bronze["stores"],
-        "products": bronze["products"],
-        "employees": employees,
-    }
-
-
 # ---------------------------------------------------------------- published shapes
 
 
@@ -239,15 +255,22 @@ def published(table: str, keyed: DataFrame) -> DataFrame:
     return publish_columns(keyed, cols[0], cols[1:])
 
 
-def product_size(products: DataFrame, products_keyed: DataFrame, sizes_keyed: DataFrame) -> DataFrame:
+def product_size(products: DataFrame, products_keyed: DataFrame, sizes_keyed: DataFrame,
+                 fits: dict[str, bool] | None = None) -> DataFrame:
     """Distinct (product id, size id) pairs from every products row's size list.
 
     Natural pairs are deduplicated before the two inner joins, so repeated
-    products rows and repeated tokens cost nothing downstream.
+    products rows and repeated tokens cost nothing downstream.  Unless ``fits`` says which of
+    products and sizes to broadcast, their natural keys are counted, so surrogate keys are
+    computed only for the joins.
     """
+    if fits is None:
+        fits = choose_broadcasts(measure_sizes({
+            "products": conform(products, "products").select("product_id"),
+            "sizes": size_tokens(products).select("size").distinct()}))
     pairs = distinct_rows(size_tokens(products))
     resolved = bridge(pairs, "product_id", "size", products_keyed, "product_id", sizes_keyed, "size",
-                      "product_id", "size_id")
+                      "product_id", "size_id", fits=(fits["products"], fits["sizes"]))
     return distinct_rows(resolved)
 
 
@@ -255,21 +278,19 @@ def transactions(lines: DataFrame, dims: KeyedDimensions, max_broadcast_rows: in
     """The sales fact: typed lines with six natural keys swapped for surrogate keys.
 
     Never loses a line; a key matching several dimension rows repeats it.
-    Each lookup side is broadcast only when a bounded count proves it small
-    (all six counted in one job); larger ones are shuffle-joined, with skewed
-    keys split by adaptive execution.
+    Lookup sides are broadcast, smallest first, while their sizes fit together; larger ones are
+    shuffle-joined, with skewed keys split by adaptive execution.
     """
-    campaign_months = interval_side(dims.discounts, "discount", "start_date", "end_date", [("id", "_discount_sid")])
-    fits = fit_for_broadcast([dims.bound("customers"), dims.bound("products"), dims.bound("stores"),
-                              dims.bound("employees"), dims.bound("sizes"), campaign_months], max_broadcast_rows)
+    fits = dims.fits("customers", "products", "stores", "employees", "sizes", "campaign_months",
+                     max_rows=max_broadcast_rows)
     t = sales_t1(lines)
-    t = left_lookup(t, dims.customers, "customer_id", "customer_id", [("id", "_customer_sid")], fits=fits[0])
-    t = left_lookup(t, dims.products, "product_id", "product_id", [("id", "_product_sid")], fits=fits[1])
-    t = left_lookup(t, dims.stores, "store_id", "store_id", [("id", "_store_sid")], fits=fits[2])
-    t = left_lookup(t, dims.employees, "employee_id", "employee_id", [("id", "_employee_sid")], fits=fits[3])
-    t = left_lookup(t, dims.sizes, "size", "size", [("id", "_size_sid")], fits=fits[4])
+    t = left_lookup(t, dims.customers, "customer_id", "customer_id", [("id", "_customer_sid")], fits=fits["customers"])
+    t = left_lookup(t, dims.products, "product_id", "product_id", [("id", "_product_sid")], fits=fits["products"])
+    t = left_lookup(t, dims.stores, "store_id", "store_id", [("id", "_store_sid")], fits=fits["stores"])
+    t = left_lookup(t, dims.employees, "employee_id", "employee_id", [("id", "_employee_sid")], fits=fits["employees"])
+    t = left_lookup(t, dims.sizes, "size", "size", [("id", "_size_sid")], fits=fits["sizes"])
     t = interval_lookup(t, F.col("rate"), calendar_day(F.col("date")), dims.discounts, "discount",
-                        "start_date", "end_date", [("id", "_discount_sid")], fits=fits[5])
+                        "start_date", "end_date", [("id", "_discount_sid")], fits=fits["campaign_months"])
     return t.select(
         "invoice_id", "line",
         F.col("_customer_sid").alias("customer_id"),
@@ -307,6 +328,6 @@ def build_silver(
         "sizes": published("sizes", dims.sizes),
         "discounts": published("discounts", dims.discounts),
         "employees": published("employees", dims.employees),
-        "product_size": product_size(bronze["products"], dims.products, dims.sizes),
+        "product_size": product_size(bronze["products"], dims.products, dims.sizes, dims.fits("products", "sizes")),
         "transactions": transactions(bronze[SALES], dims, max_broadcast_rows),
     }

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.casts import calendar_day
+from tallyhouse.sinks.statistics import write_recorded
 from tallyhouse.sources.parquet import conform_to_schema
 from tallyhouse.specs import PARTITION_COLUMN, TableSpec
 
@@ -163,10 +164,14 @@ def write_clustered(df: DataFrame, path: str, columns: Sequence[str], mode: str
     cluster(df, columns).write.mode(mode).parquet(path)
 
 
-def stage(df: DataFrame, namespace: str, name: str) -> str:
-    """Store ``df`` as table ``namespace.name``, replacing its rows and schema; returns the name."""
+def stage(df: DataFrame, namespace: str, name: str, sums: Mapping[str, Column] | None = None) -> str:
+    """Store ``df`` as table ``namespace.name``, replacing its rows and schema; returns the name.
+
+    The table's size is recorded with it, and so are ``sums``, numbers added up over all rows.
+    """
     qualified = f"{_q(namespace)}.{_q(name)}"
-    df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+    write_recorded(df.sparkSession, df, qualified,
+                   lambda rows: rows.write.mode("overwrite").format("parquet").saveAsTable(qualified), sums)
     return qualified
 
 

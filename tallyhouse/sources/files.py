@@ -33,3 +33,9 @@ def list_entries(spark: SparkSession, folder: str) -> list[Entry]:
 def exists(spark: SparkSession, location: str) -> bool:
     fs, path = _fs_and_path(spark, location)
     return bool(fs.exists(path))
+
+
+def total_length(spark: SparkSession, location: str) -> int:
+    """The bytes of all files in a folder and below it."""
+    fs, path = _fs_and_path(spark, location)
+    return int(fs.getContentSummary(path).getLength())
