@@ -84,8 +84,14 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _shortest_text(d: Column) -> Column:
-    """The shortest decimal that reads back as the double; Java 17 may print more digits."""
-    forms = [F.format_string(f"%.{places}e", d) for places in range(16)]
+    """The shortest decimal that reads back as the double; Java 17 may print more digits.
+
+    Java rounds its own digits once more, which can miss the nearest decimal of a large whole
+    number.  Those that fit a long are rounded from their exact value.
+    """
+    whole = F.when(F.abs(d).between(1e15, 9.2e18), d.try_cast("bigint").cast("decimal(38,0)"))
+    forms = [F.coalesce(F.when(whole.isNotNull(), F.format_string(f"%.{places}e", whole)),
+                        F.format_string(f"%.{places}e", d)) for places in range(17)]
     return F.coalesce(*[F.when(f.try_cast("double") == d, f) for f in forms], d.cast("string"))
 
 

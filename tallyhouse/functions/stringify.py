@@ -4,7 +4,8 @@ Some landing tools read an extract, infer each column's type over the whole
 file and print every value back as text.  Runs that must match such bronze
 value for value rewrite raw text the same way:
 
-* missing values (NULL, blank, or one of `MISSING_MARKERS`) print ``nan``;
+* missing values (NULL, empty, or one of `MISSING_MARKERS`) print ``nan``; white space
+  alone is text;
 * a column with nothing missing whose values are all integers prints plain
   integers ('007' and '+7' print '7');
 * otherwise a column whose present values are all numbers prints each as the
@@ -13,6 +14,8 @@ value for value rewrite raw text the same way:
 * otherwise a column of only true/false words, any case, prints True/False;
 * any other column keeps its text.
 
+Spaces and tabs around numbers don't count.
+
 The verdict per column comes from one distributed aggregation returning one
 row of booleans (one job for any number of tables); the rewrite is then a
 projection.
@@ -35,15 +38,19 @@ MISSING_MARKERS = (
 
 
 def is_missing(c: Column) -> Column:
-    return c.isNull() | (F.trim(c) == "") | c.isin(*MISSING_MARKERS)
+    return c.isNull() | (c == "") | c.isin(*MISSING_MARKERS)
+
+
+def unpadded(c: Column) -> Column:
+    return F.btrim(c, F.lit(" \t"))
 
 
 def _flags(c: Column) -> list[Column]:
     missing = is_missing(c)
     return [
         F.bool_or(missing),
-        F.bool_and(missing | c.rlike(INTEGER_PATTERN)),
-        F.bool_and(missing | c.rlike(NUMBER_PATTERN)),
+        F.bool_and(missing | unpadded(c).rlike(INTEGER_PATTERN)),
+        F.bool_and(missing | unpadded(c).rlike(NUMBER_PATTERN)),
         F.bool_and(missing | F.lower(c).isin("true", "false")),
     ]
 
@@ -64,9 +71,9 @@ def _rewrite(df: DataFrame, verdict: dict) -> DataFrame:
         missing = is_missing(c)
         if not any_missing and all_int:
             # As text, so that integers of any length print in full.
-            printed = F.regexp_replace(F.regexp_replace(c, "^[+]?(-?)0*(?=[0-9])", "$1"), "^-0$", "0")
+            printed = F.regexp_replace(F.regexp_replace(unpadded(c), "^[+]?(-?)0*(?=[0-9])", "$1"), "^-0$", "0")
         elif all_num:
-            printed = plain_decimal_text(c.try_cast("double"))
+            printed = plain_decimal_text(unpadded(c).try_cast("double"))
         elif all_bool:
             printed = F.when(F.lower(c) == "true", F.lit("True")).otherwise(F.lit("False"))
         else:

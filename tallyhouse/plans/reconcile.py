@@ -30,11 +30,17 @@ COUNT_SCHEMA = StructType([StructField("table_name", StringType()), StructField(
 NAME_SCHEMA = StructType([StructField("table_name", StringType())])
 
 
+# Spark's error conditions for a file that is no Parquet table; other errors are not the file's.
+UNREADABLE = ("FAILED_READ_FILE", "UNABLE_TO_INFER_SCHEMA")
+
+
 def _count_one(spark: SparkSession, path: str) -> int | None:
     try:
         return int(spark.read.parquet(path).count())
-    except Exception:
-        return None
+    except Exception as error:
+        if any(f"[{condition}" in str(error) for condition in UNREADABLE):
+            return None
+        raise
 
 
 def count_parquet_files(spark: SparkSession, folder: str, parallelism: int = 8) -> DataFrame:

@@ -138,15 +138,13 @@ def orphan_key_report(bronze: Mapping[str, DataFrame], dims: KeyedDimensions | N
     return out
 
 
-def _natural_key(table: str, df: DataFrame) -> tuple[Column, list[Column]]:
+def _natural_key(table: str, df: DataFrame) -> list[Column]:
     if table == "invoice_lines":
-        parts = [F.col("invoice_id"), F.col("line")]
-    elif table == "discounts":
+        return [F.col("invoice_id"), F.col("line")]
+    if table == "discounts":
         # The report never fails: a rate that is not a number has no key and is skipped.
-        parts = [plain_decimal_text(double_or_null(F.col("discont"))), F.col("start"), F.col("end")]
-    else:
-        parts = [F.col(df.columns[0])]
-    return F.concat_ws("|", *parts), parts
+        return [plain_decimal_text(double_or_null(F.col("discont"))), F.col("start"), F.col("end")]
+    return [F.col(df.columns[0])]
 
 
 def duplicate_key_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
@@ -158,17 +156,16 @@ def duplicate_key_report(bronze: Mapping[str, DataFrame]) -> DataFrame:
     parts = []
     for table, df in bronze.items():
         df = normalize_column_names(df)
-        key, key_parts = _natural_key(table, df)
-        has_key = F.lit(True)
-        for p in key_parts:
-            has_key = has_key & p.isNotNull()
-        keyed = df.where(has_key).select(key.alias("natural_key"), F.struct(*df.columns).alias("row"))
-        repeated = keyed.groupBy("natural_key").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
-        copies = (keyed.join(bounded_broadcast(repeated.select("natural_key")), "natural_key", "left_semi")
-                  .groupBy("natural_key", "row").agg(F.count(F.lit(1)).alias("copies")))
-        parts.append(copies.groupBy("natural_key").agg(
+        key = [part.alias(f"part{i}") for i, part in enumerate(_natural_key(table, df))]
+        names = [f"part{i}" for i in range(len(key))]
+        keyed = df.select(*key, F.struct(*df.columns).alias("row")).dropna(subset=names)
+        repeated = keyed.groupBy(*names).agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        copies = (keyed.join(bounded_broadcast(repeated.select(*names)), names, "left_semi")
+                  .groupBy(*names, "row").agg(F.count(F.lit(1)).alias("copies")))
+        parts.append(copies.groupBy(*names).agg(
             F.sum("copies").cast("bigint").alias("rows"), F.count(F.lit(1)).cast("bigint").alias("distinct_rows"))
-            .select(F.lit(table).alias("table_name"), "natural_key", "rows", "distinct_rows"))
+            .select(F.lit(table).alias("table_name"), F.concat_ws("|", *names).alias("natural_key"),
+                    "rows", "distinct_rows"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

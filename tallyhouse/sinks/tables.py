@@ -16,12 +16,17 @@ inserted in table order), never by position.
 * Clustering range-partitions on the clustering columns (partition column
   first) and sorts within each file, so a key's rows sit in as few files as
   their volume needs and readers skip files by Parquet min/max statistics.
+* Replacing a whole table writes a new version beside the old one and then points the
+  catalog to it: readers find the old rows until the new ones are complete, also
+  when the write stops half-way.  Old versions stay on disk; `old_versions` lists them.
+  Tables partitioned by day are replaced in place.
 * `stage` replaces a named table's rows and schema; `publish_and_clear`
   publishes stages and then drops every table with a stage prefix.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -31,11 +36,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.casts import calendar_day
-from tallyhouse.sinks.statistics import write_recorded
+from tallyhouse.sinks.statistics import table_location, write_recorded
+from tallyhouse.sources.files import list_entries
 from tallyhouse.sources.parquet import conform_to_schema
 from tallyhouse.specs import PARTITION_COLUMN, TableSpec
 
 
+VERSION = "-version-"
+
+
 def _q(name: str) -> str:
     return f"`{name}`"
 
@@ -132,17 +141,36 @@ def write_table(
     elif spec.partitioning is not None:
         rows = rows.hint("rebalance", PARTITION_COLUMN)
     rows = rows.select(*[_q(c) for c in spark.table(spec.qualified).columns])
-    if mode == "append" or spec.partitioning is None:
-        rows.write.insertInto(spec.qualified, overwrite=(mode == "overwrite"))
+    if mode == "append":
+        rows.write.insertInto(spec.qualified)
+        return
+    if spec.partitioning is None:
+        write_recorded(spark, rows, spec.qualified, lambda new: switch_version(spark, new, spec))
         return
     # Only writes to a path take the scope as an option; inserts follow the session's setting.
-    path = spark.sql(f"DESCRIBE TABLE EXTENDED {spec.qualified}").where("col_name = 'Location'").first()["data_type"]
+    path = table_location(spark, spec.qualified)
     scope = "dynamic" if replace == "partitions" else "static"
     (rows.write.mode("overwrite").option("partitionOverwriteMode", scope)
      .partitionBy(PARTITION_COLUMN).parquet(path))
     spark.sql(f"MSCK REPAIR TABLE {spec.qualified} SYNC PARTITIONS")
 
 
+def switch_version(spark: SparkSession, rows: DataFrame, spec: TableSpec) -> None:
+    """Write ``rows`` to a new folder beside the table's present one, then make it the table's."""
+    folder = table_location(spark, spec.qualified).rstrip("/").rpartition("/")[0]
+    version = f"{folder}/{spec.name}{VERSION}{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(version)
+    spark.sql(f"ALTER TABLE {spec.qualified} SET LOCATION '{version}'")
+
+
+def old_versions(spark: SparkSession, spec: TableSpec) -> list[str]:
+    """Folders of a table's earlier versions and stopped writes, which may be deleted once nobody reads them."""
+    current = table_location(spark, spec.qualified).rstrip("/")
+    folder, _, name = current.rpartition("/")
+    return [e.path for e in list_entries(spark, folder)
+            if e.is_dir and e.name != name and e.name.startswith(f"{spec.name}{VERSION}")]
+
+
 def write_partitioned_by_day(df: DataFrame, path: str, ts_column: str | None = None, load_day: str | None = None,
                              mode: str = "append") -> None:
     """Write Parquet under ``path`` partitioned by ``partition_date``.

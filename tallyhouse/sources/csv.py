@@ -4,12 +4,12 @@ Extracts are headed, comma-separated and quoted, with quotes doubled inside
 quoted fields.  Values stay exactly as written (no trimming, no type
 inference, leading zeros kept); an empty field, quoted or not, is NULL.
 
-``multi_line=True`` lets a quoted field hold line breaks, at the price of one
-task per file (a record may straddle any byte offset); ``False`` lets Spark
-split each file across many tasks.  The default, ``"auto"``, decides per file:
-quotes inside fields are doubled, so a quoted field spans a line break exactly
-when some physical line holds an odd number of quote characters.  A parallel
-text scan that stops at the first such line settles it.
+``multi_line=True`` lets a quoted field hold line breaks and has one task parse each
+file; ``False`` lets Spark split files at any line break.  The default, ``"auto"``, splits
+every file and decides how: quotes inside fields are doubled, so a quoted field spans a
+line break exactly when some physical line holds an odd number of quote
+characters.  A parallel text scan that stops at the first such line settles it, and files
+that have one are split at the ends of records (`tallyhouse.sources.csv_records`).
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from tallyhouse.concurrency import DEFAULT_CONCURRENT_JOBS, run_all
 from tallyhouse.functions.stringify import stringify_inferred
+from tallyhouse.sources.csv_records import read_records
 from tallyhouse.sources.files import list_entries
 
 LANDED_SCHEMA = StructType([
@@ -32,6 +33,7 @@ LANDED_SCHEMA = StructType([
 
 
 MultiLine = bool | str
+FORMAT = {"quote": '"', "escape": '"', "mode": "FAILFAST"}
 
 
 def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -41,28 +43,21 @@ def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
     return not lines.where(quotes % 2 == 1).isEmpty()
 
 
-def resolve_multi_line(spark: SparkSession, path: str, multi_line: MultiLine) -> bool:
-    if multi_line == "auto":
-        return has_quoted_line_breaks(spark, path)
-    if isinstance(multi_line, bool):
-        return multi_line
-    raise ValueError(f"multi_line must be True, False or 'auto', not {multi_line!r}")
+def quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def read_csv_strings(spark: SparkSession, path: str, multi_line: MultiLine = "auto") -> DataFrame:
     """A headed CSV as text columns named and ordered by its header."""
-    multi_line = resolve_multi_line(spark, path, multi_line)
-    df = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("multiLine", multi_line)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    return df.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in df.columns])
+    if multi_line not in (True, False, "auto"):
+        raise ValueError(f"multi_line must be True, False or 'auto', not {multi_line!r}")
+    breaks = has_quoted_line_breaks(spark, path) if multi_line == "auto" else multi_line
+    df = (spark.read.options(**FORMAT).option("header", True).option("inferSchema", False)
+          .option("multiLine", breaks).option("enforceSchema", False).csv(path))
+    if breaks and multi_line == "auto":
+        schema = ", ".join(f"{quoted(c)} string" for c in df.columns)
+        df = read_records(spark, path).select(F.from_csv("record", schema, FORMAT).alias("row")).select("row.*")
+    return df.select(*[F.when(F.col(quoted(c)) != "", F.col(quoted(c))).alias(c) for c in df.columns])
 
 
 def land_csv(spark: SparkSession, csv_path: str, parquet_path: str, multi_line: MultiLine = "auto",

@@ -1,4 +1,8 @@
 import datetime as dt
+import math
+import random
+import struct
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -142,6 +146,23 @@ def test_stringify_inferred_rules(spark):
     ]
 
 
+def test_inferred_values_with_white_space(spark):
+    rows = [("7 ", " ", "1.5\t", "x"), ("007", "1", " 2", ""), ("+7", "2", "\t-0", None)]
+    found = stringify_inferred(spark.createDataFrame(rows, "a string, b string, c string, d string")).collect()
+    assert [tuple(r) for r in found] == [("7", " ", "1.5", "x"), ("7", "1", "2.0", "nan"), ("7", "2", "0.0", "nan")]
+
+
+def test_random_doubles_print_like_python(spark):
+    rng = random.Random(8)
+    doubles = [struct.unpack("<d", rng.randbytes(8))[0] for _ in range(10_000)]
+    doubles += [rng.choice([-1, 1]) * rng.random() * 10 ** rng.randint(-30, 30) for _ in range(10_000)]
+    doubles = [d for d in doubles if math.isfinite(d)]
+    rows = spark.createDataFrame([(d,) for d in doubles], "d double")
+    for r in rows.select("d", casts.plain_decimal_text(rows.d).alias("text")).collect():
+        expected = format(Decimal(repr(r.d)), "f")
+        assert r.text == (expected if "." in expected else expected + ".0"), r.d
+
+
 def test_hot_groups_are_numbered_in_chunks_exactly(spark):
     from tallyhouse.functions.keys import number_copies
 

@@ -64,6 +64,11 @@ def test_duplicate_keys_use_the_numeric_rate(bronze):
     assert not [k for k in rows if k[0] == "discounts"]
 
 
+def test_key_parts_do_not_run_together(spark):
+    lines = table(spark, "invoice_lines", [{"invoice_id": "a|b", "line": "c"}, {"invoice_id": "a", "line": "b|c"}])
+    assert reports.duplicate_key_report({"invoice_lines": lines}).count() == 0
+
+
 @pytest.fixture(scope="module")
 def sales_bronze(spark):
     money = {"unit_price": "10.00", "invoice_total": "20.00", "line_total": "10.00", "quantity": "1", "line": "1",
