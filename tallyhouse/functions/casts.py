@@ -84,15 +84,20 @@ def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def _shortest_text(d: Column) -> Column:
-    """The shortest decimal that reads back as the double; Java 17 may print more digits.
+    """The shortest decimal that reads back as the double; Java 17 may print more digits."""
+    forms = [F.format_string(f"%.{places}e", d) for places in range(17)]
+    return F.coalesce(*[F.when(f.try_cast("double") == d, f) for f in forms], d.cast("string"))
+
 
-    Java rounds its own digits once more, which can miss the nearest decimal of a large whole
-    number.  Those that fit a long are rounded from their exact value.
+def _whole_text(d: Column) -> Column:
+    """The same for a whole number that fits a long, from its exact value.
+
+    Java's formats round digits that are rounded already, which can miss the nearest decimal.
     """
-    whole = F.when(F.abs(d).between(1e15, 9.2e18), d.try_cast("bigint").cast("decimal(38,0)"))
-    forms = [F.coalesce(F.when(whole.isNotNull(), F.format_string(f"%.{places}e", whole)),
-                        F.format_string(f"%.{places}e", d)) for places in range(17)]
-    return F.coalesce(*[F.when(f.try_cast("double") == d, f) for f in forms], d.cast("string"))
+    exact = d.try_cast("bigint").cast("decimal(19,0)")
+    rounded = [F.round(exact, -zeros) for zeros in range(18, 0, -1)]
+    shortest = F.coalesce(*[F.when(r.cast("double") == d, r.cast("decimal(20,0)")) for r in rounded], exact)
+    return F.concat(shortest.cast("string"), F.lit(".0"))
 
 
 def _without_exponent(s: Column) -> Column:
@@ -117,7 +122,8 @@ def plain_decimal_text(d: Column) -> Column:
     """
     unsigned_zero = d + F.lit(0.0)
     s = unsigned_zero.cast("string")
-    full = _bound(unsigned_zero, lambda x: _bound(_shortest_text(x), _without_exponent))
+    full = _bound(unsigned_zero, lambda x: F.when(F.abs(x).between(2.0 ** 53, 9.2e18), _whole_text(x)).otherwise(
+        _bound(_shortest_text(x), _without_exponent)))
     return F.when(s.rlike(r"^[0-9.-]{1,15}\z"), s).otherwise(full)
 
 
