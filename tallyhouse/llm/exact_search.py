@@ -51,7 +51,8 @@ def nearest_by_product(table: DataFrame, queries: DataFrame, k: int, id_column:
     fit in a long is left out.
     """
     whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double"))
-    vectors = usable_vectors(table.withColumn(vector, whole), id_column, vector)
+    finite = F.forall(vector, lambda x: ~F.isnan(x) & (F.abs(x) < float("inf")))  # flooring would hide the others
+    vectors = usable_vectors(table.where(finite).withColumn(vector, whole), id_column, vector)
     asked = vectors.join(queries.select(F.col(id_column).alias("id")).distinct(), "id", "left_semi")
     edges = cell_edges(vectors)
 

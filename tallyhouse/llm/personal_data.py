@@ -7,7 +7,7 @@ trust spreads from seeds to patterns and on to unseen identifiers, round by roun
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.spans import count_kind, match_spans, span_list
@@ -21,7 +21,7 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-# Numbers that no plain pattern may know: 5 or more digits with inner marks, up to 3 letters first.
+# Numbers that no plain pattern may know: 4 or more digits and inner marks, up to 3 letters first.
 # A match ends at the last digit; marks after it, such as a full stop, belong to the sentence.
 IDENTIFIER = (r"(?<![\w@.+/-])[A-Z]{0,3}(?=[0-9][0-9./-]{2,}[0-9])"
               r"[0-9]++(?:[./-]++[0-9]++)*+(?!\w)")
@@ -101,14 +101,20 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, support: float = 3, sha
     told = docs.where(F.col("text").rlike("[0-9@]")).select(
         "text_key", base_spans(F.col("text")).alias("base"),
         match_spans(F.col("text"), IDENTIFIER, 60).alias("others"))
-    free = F.filter("others", lambda o: ~F.exists("base", lambda b: (b["start"] < o["end"]) & (o["start"] < b["end"])))
-    unseen = F.transform(free, lambda o: F.struct(
+    unseen = F.transform("others", lambda o: F.struct(
         F.lit(len(KINDS)).alias("place"), o["start"].alias("start"), o["end"].alias("end"),
         F.lit(None).cast("string").alias("kind"), o["hit"].alias("hit"), o["before"].alias("before")))
+    spans = told.select("text_key", F.explode(F.concat("base", unseen)).alias("span")).select("text_key", "span.*")
+    # An identifier is free if plain spans that start before it have ended, and later ones start behind it.
+    of_text = Window.partitionBy("text_key")
+    earlier, later = (of_text.orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+                      for order in (F.asc("start"), F.desc("start")))
+    ended = F.coalesce(F.max(F.when(F.isnotnull("kind"), F.col("end"))).over(earlier) <= F.col("start"), F.lit(True))
+    begins = F.coalesce(F.min(F.when(F.isnotnull("kind"), F.col("start"))).over(later) >= F.col("end"), F.lit(True))
     mentions = keep(
-        told.select("text_key", F.explode(F.concat("base", unseen)).alias("span"))
-        .select("text_key", "span.start", "span.end", "span.kind", "span.hit",
-                F.lower(F.regexp_extract("span.before", CONTEXT, 1)).alias("pattern"))
+        spans.withColumn("free", ended & begins).where(F.isnotnull("kind") | F.col("free"))
+        .select("text_key", "start", "end", "kind", "hit",
+                F.lower(F.regexp_extract("before", CONTEXT, 1)).alias("pattern"))
         .where("pattern != ''").distinct(), "contexts")
 
     patterns = trusted_patterns(mentions.select("pattern", "hit", "kind"), rounds, support, share)
@@ -124,9 +130,11 @@ def find_personal_data(docs: DataFrame, rounds: int = 3, support: float = 3, sha
 def personal_digest(found: DataFrame) -> DataFrame:
     """Counts and spans of `find_personal_data` as flat columns."""
     counts = [count_kind(F.col("base"), kind) for kind in KINDS]
-    kept = found.select("row.doc_id", "base", "added")
+    places = F.create_map(*[F.lit(x) for place, kind in enumerate(KINDS) for x in (kind, place)])
+    by_kind = F.transform("added", lambda s: s.withField("place", places[s["kind"]]))
+    kept = found.select("row.doc_id", "base", F.array_sort(F.concat("base", by_kind)).alias("all"))
     return kept.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
-                       span_list(F.concat("base", "added")).alias("spans"))
+                       span_list(F.col("all")).alias("spans"))
 
 
 def redact(found: DataFrame) -> DataFrame:

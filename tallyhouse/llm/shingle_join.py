@@ -94,9 +94,12 @@ def signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) ->
 
 def within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose group counts leave room for enough common shingles."""
+    pairs = keep(pairs, "pairs")
+    asked = keep(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "asked")
+    few = keep(points.join(broadcast_if_small(asked), "node", "left_semi"), "points")  # spares shuffling all points
     overlap = F.expr("aggregate(zip_with(counts, b_counts, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)")
-    return (pairs.join(points.toDF("a", "size", "counts"), "a")
-            .join(points.toDF("b", "b_size", "b_counts"), "b")
+    return (pairs.join(few.toDF("a", "size", "counts"), "a")
+            .join(few.toDF("b", "b_size", "b_counts"), "b")
             .where(overlap * (100 + percent) >= (F.col("size") + F.col("b_size")) * percent)
             .select("a", "b"))
 
@@ -191,20 +194,27 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def lead_pairs(members: DataFrame) -> DataFrame:
-    """For nodes outside the largest component of a key, pairs with a few of its nodes.
+def lead_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may join what is still apart from the largest linked group of a key.
 
-    Every key proposes one node, picked by hash; a node's `LEADS` most proposed ones are
-    kept.  This only joins early what belongs together; trees search all the rest.
+    A key's largest group is led by one of its nodes, picked by hash.  Of all nodes of another
+    group that meet a leader of a size like their own, the one that does so in most keys is
+    proposed, and a group keeps its `LEADS` best proposals.  This only joins early what
+    belongs together; trees search all the rest.
     """
     parts = members.groupBy("key", "root").agg(
-        F.count("*").alias("nodes"), F.min_by("node", F.xxhash64("node", "key")).alias("lead"))
-    largest = keep(parts.groupBy("key").agg(F.max(F.struct("nodes", "root", "lead")).alias("top")), "leads")
-    proposed = (members.join(broadcast_if_small(largest), "key").where("root != top.root")
-                .groupBy("node", "top.lead").agg(F.count("*").alias("keys")))
-    order = Window.partitionBy("node").orderBy(F.desc("keys"), "lead")
+        F.count("*").alias("nodes"), F.min_by(F.struct("node", "size"), F.xxhash64("node", "key")).alias("lead"))
+    largest = keep(parts.groupBy("key").agg(F.max(F.struct("nodes", "root", "lead")).alias("top"))
+                   .where("top.nodes > 1"), "leads")
+    near = (F.least("size", "top.lead.size") * 100 >= F.greatest("size", "top.lead.size") * percent)
+    proposed = (members.join(broadcast_if_small(largest), "key").where((F.col("root") != F.col("top.root")) & near)
+                .groupBy("root", F.col("top.root").alias("into"), "node", F.col("top.lead.node").alias("lead"))
+                .agg(F.count("*").alias("keys"))
+                .groupBy("root", "into").agg(F.max(F.struct("keys", "node", "lead")).alias("best")))
+    order = Window.partitionBy("root").orderBy(F.desc("best"))
     return (proposed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADS)
-            .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
+            .select(F.least("best.node", "best.lead").alias("a"), F.greatest("best.node", "best.lead").alias("b"))
+            .distinct())
 
 
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -258,7 +268,7 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     # Each node is first compared with the one that leads most of its keys (a key's lowest
     # node), which joins large groups of near copies.
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    keyed = nodes.select("node", "size", F.explode("keys").alias("key"))
     shared = keep(keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"),
                                            F.count("*").alias("nodes")).where("a < b"), "shared-keys")
     crowded = keep(keyed.join(broadcast_if_small(shared.where("nodes > 2").select("key", "a")), "key"),
@@ -271,13 +281,13 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     first = keep(within_bound(first, points, percent), "first-pairs")
     links = keep(verified(first, nodes, docs, width, percent), "first-links")
 
-    # Then those left outside a key's largest component are compared with a few of its nodes.
+    # Then groups left outside a key's largest one are compared with it.
     tried = first
     for _ in range(LEAD_ROUNDS):
         roots = components(links)
-        members = with_roots(crowded.select("key", "node"), roots)
-        more = lead_pairs(members).join(tried, ["a", "b"], "left_anti")
-        more = keep(within_bound(more, points, percent), "lead-pairs")
+        members = with_roots(crowded.select("key", "node", "size"), roots)
+        more = within_bound(lead_pairs(members, percent), points, percent)
+        more = keep(more.join(tried, ["a", "b"], "left_anti"), "lead-pairs")
         tried = tried.union(more)
         links = keep(links.union(verified(more, nodes, docs, width, percent)), "lead-links")
 

@@ -21,7 +21,7 @@ def vectors(spark):
     rows = [(n, [float(np.float32(x)) for x in centres[n % 12] + rng.standard_normal(16) * 0.4]) for n in range(1500)]
     rows += [(n, rows[100][1]) for n in range(1500, 1530)]  # many ties
     odd = [(2000, None), (2001, []), (2002, [None] * 16), (2003, [float("nan")] * 16), (2004, [0.0] * 16),
-           (None, [1.0] * 16), (2005, [1.0, 2.0])]
+           (None, [1.0] * 16), (2005, [1.0, 2.0]), (2006, [float("inf")] + [0.0] * 15)]
     table = spark.createDataFrame([(*r, 0, 1, "u") for r in rows + odd], VECTORS)
     return table, dict(rows)
 
@@ -33,13 +33,13 @@ def expected(rows, query, k, measure):
 
 def test_exact_products(vectors):
     table, rows = vectors
-    found = nearest_by_product(table, table.where("vec_id % 300 = 0 OR vec_id = 2005"), k=7).collect()
+    found = nearest_by_product(table, table.where("vec_id % 300 = 0 OR vec_id IN (2003, 2005, 2006)"), k=7).collect()
     usable = rows | {2004: [0.0] * 16}
     for query in range(0, 1501, 300):
         got = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
         want = expected(usable, query, 7, lambda a, b: int(np.floor(1024 * a) @ np.floor(1024 * b)))
         assert [g[1:] for g in got] == want
-    assert not [r for r in found if r.query_id == 2005]
+    assert not [r for r in found if r.query_id in (2003, 2005, 2006) or r.vec_id in (2003, 2006)]
     assert nearest_by_product(table.limit(0), table, k=3).count() == 0
 
 
