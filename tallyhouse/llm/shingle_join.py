@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import components
@@ -92,11 +92,23 @@ def signatures(docs: DataFrame, width: int, percent: int, common: np.ndarray) ->
                                   "digest binary, counts array<int>, keys array<long>")
 
 
+def alike_in_size(size: str, other: str, percent: int) -> Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    return F.least(size, other) * 100 >= F.greatest(size, other) * percent
+
+
 def within_bound(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose group counts leave room for enough common shingles."""
+    """The pairs (a, b) whose sizes and group counts leave room for enough common shingles.
+
+    Sizes rule out most pairs before any counts, which are wide, have to move.
+    """
+    sizes = points.select("node", "size")
+    near = keep(pairs.join(sizes.toDF("a", "size"), "a").join(sizes.toDF("b", "b_size"), "b")
+                .where(alike_in_size("size", "b_size", percent)).select("a", "b"), "near-sizes")
+    near = broadcast_if_small(near)
     overlap = F.expr("aggregate(zip_with(counts, b_counts, (x, y) -> least(x, y)), 0L, (s, x) -> s + x)")
-    return (pairs.join(points.toDF("a", "size", "counts"), "a")
-            .join(points.toDF("b", "b_size", "b_counts"), "b")
+    return (points.toDF("a", "size", "counts").join(near, "a")
+            .join(points.toDF("b", "b_size", "b_counts").join(near, "b"), ["a", "b"])
             .where(overlap * (100 + percent) >= (F.col("size") + F.col("b_size")) * percent)
             .select("a", "b"))
 
@@ -191,22 +203,38 @@ def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def lead_pairs(members: DataFrame) -> DataFrame:
+def lead_pairs(members: DataFrame, percent: int) -> DataFrame:
     """For nodes outside the largest component of a key, pairs with a few of its nodes.
 
-    Every key proposes one node, picked by hash; a node's `LEADS` most proposed ones are
-    kept.  This only joins early what belongs together; trees search all the rest.
+    Every key proposes one node, picked by hash, to nodes of about its size; a node's `LEADS`
+    most proposed ones are kept.  This only joins early what belongs together; trees search
+    all the rest.
     """
+    place = F.xxhash64("node", "key")
     parts = members.groupBy("key", "root").agg(
-        F.count("*").alias("nodes"), F.min_by("node", F.xxhash64("node", "key")).alias("lead"))
-    largest = keep(parts.groupBy("key").agg(F.max(F.struct("nodes", "root", "lead")).alias("top")), "leads")
+        F.count("*").alias("nodes"), F.min_by("node", place).alias("lead"), F.min_by("size", place).alias("lead_size"))
+    largest = keep(parts.groupBy("key").agg(
+        F.max(F.struct("nodes", "root", "lead", "lead_size")).alias("top")), "leads")
     proposed = (members.join(broadcast_if_small(largest), "key").where("root != top.root")
-                .groupBy("node", "top.lead").agg(F.count("*").alias("keys")))
+                .where(alike_in_size("size", "top.lead_size", percent))
+                .groupBy("node", "top.lead").agg(F.sum("keys").alias("keys")))
     order = Window.partitionBy("node").orderBy(F.desc("keys"), "lead")
     return (proposed.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LEADS)
             .select(F.least("node", "lead").alias("a"), F.greatest("node", "lead").alias("b")).distinct())
 
 
+def distinct_meetings(crowded: DataFrame) -> DataFrame:
+    """``crowded`` (key, node, size) with one key for each set of nodes, and ``keys``, how many had it.
+
+    All shingles of a passage are shared by the same documents, which need to meet only once.
+    """
+    sets = crowded.groupBy("key").agg(F.count("*").alias("nodes"), F.min("node").alias("least"),
+                                      F.bit_xor(F.xxhash64("node")).alias("members"))
+    kept = keep(sets.groupBy("nodes", "least", "members").agg(
+        F.min("key").alias("key"), F.count("*").alias("keys")).select("key", "keys"), "meetings")
+    return crowded.join(broadcast_if_small(kept), "key")
+
+
 def verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets, taken from the texts, are similar enough."""
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
@@ -258,36 +286,39 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     # Each node is first compared with the one that leads most of its keys (a key's lowest
     # node), which joins large groups of near copies.
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
+    keyed = nodes.select("node", "size", F.explode("keys").alias("key"))
     shared = keep(keyed.groupBy("key").agg(F.min("node").alias("a"), F.max("node").alias("b"),
                                            F.count("*").alias("nodes")).where("a < b"), "shared-keys")
-    crowded = keep(keyed.join(broadcast_if_small(shared.where("nodes > 2").select("key", "a")), "key"),
-                   "crowded-keys")
+    crowded = keep(keyed.join(broadcast_if_small(shared.where("nodes > 2").select("key")), "key"), "crowded-keys")
+    crowded = keep(distinct_meetings(crowded), "crowds")
     couples = keep(shared.where("nodes = 2").groupBy("a", "b").agg(F.count("*").alias("keys")), "couples")
-    led = crowded.where("a < node").groupBy("a", F.col("node").alias("b")).agg(F.count("*").alias("keys"))
+    lowest = crowded.groupBy("key").agg(F.min("node").alias("a"))
+    led = (crowded.join(lowest, "key").where("a < node").groupBy("a", F.col("node").alias("b"))
+           .agg(F.sum("keys").alias("keys")))
     first = (couples.unionByName(led).groupBy("b").agg(F.max(F.struct("keys", "a")).alias("lead"))
              .select("lead.a", "b"))
     points = nodes.select("node", "size", "counts")
-    first = keep(within_bound(first, points, percent), "first-pairs")
-    links = keep(verified(first, nodes, docs, width, percent), "first-links")
+    tried = keep(first, "first-pairs")
+    links = keep(verified(keep(within_bound(tried, points, percent), "first-near"), nodes, docs, width, percent),
+                 "first-links")
 
     # Then those left outside a key's largest component are compared with a few of its nodes.
-    tried = first
     for _ in range(LEAD_ROUNDS):
-        roots = components(links)
-        members = with_roots(crowded.select("key", "node"), roots)
-        more = lead_pairs(members).join(tried, ["a", "b"], "left_anti")
-        more = keep(within_bound(more, points, percent), "lead-pairs")
+        members = with_roots(crowded, components(links))
+        more = keep(lead_pairs(members, percent).join(tried, ["a", "b"], "left_anti"), "lead-pairs")
         tried = tried.union(more)
-        links = keep(links.union(verified(more, nodes, docs, width, percent)), "lead-links")
+        near = keep(within_bound(more, points, percent), "lead-near")
+        links = keep(links.union(verified(near, nodes, docs, width, percent)), "lead-links")
 
     # What shares a key but is still apart: couples by themselves, larger groups in trees.
     roots = components(links)
     members = with_roots(crowded.select("key", "node"), roots).join(points, "node")
     apart = (couples.join(roots.toDF("a", "a_root"), "a", "left").join(roots.toDF("b", "b_root"), "b", "left")
-             .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b"))
-    rest = within_bound(apart, points, percent).union(meeting_pairs(members, percent)).distinct()
-    rest = keep(rest.join(tried, ["a", "b"], "left_anti"), "other-pairs")
+             .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
+             .join(tried, ["a", "b"], "left_anti"))
+    # Written first: a pair that met in several trees then counts once in what follows.
+    met = keep(meeting_pairs(members, percent), "met-pairs").join(tried, ["a", "b"], "left_anti")
+    rest = keep(within_bound(apart, points, percent).union(met).distinct(), "other-pairs")
     links = links.union(verified(rest, nodes, docs, width, percent))
     roots = keep(nodes.select("node", "digest", "low_id").join(components(links), "node", "left")
                  .withColumn("root", F.coalesce("root", "node")), "joined")
