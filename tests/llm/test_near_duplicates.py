@@ -6,7 +6,7 @@ import numpy as np
 
 from corpus_pipeline import drop_near_duplicates
 from tallyhouse.llm.components import components
-from tallyhouse.llm.shingle_join import near_duplicates, tree_pairs
+from tallyhouse.llm.shingle_join import distinct_meetings, near_duplicates, tree_pairs
 
 
 def shingles(text):
@@ -85,6 +85,16 @@ def test_tree_leaves_out_only_pairs_beyond_the_bound():
         assert found == expected
 
 
+def test_documents_sharing_several_keys_meet_once(spark):
+    groups = {1: [1, 2, 3], 2: [1, 2, 3], 3: [1, 2, 4], 4: [2, 3, 4, 5], 5: [1, 2, 3], 6: [1, 3, 4]}
+    rows = [(key, node, 10 * node) for key, nodes in groups.items() for node in nodes]
+    found = {}
+    for r in distinct_meetings(spark.createDataFrame(rows, "key long, node long, size long")).collect():
+        assert r["size"] == 10 * r["node"]
+        found.setdefault((r["key"], r["keys"]), set()).add(r["node"])
+    assert found == {(1, 3): {1, 2, 3}, (3, 1): {1, 2, 4}, (4, 1): {2, 3, 4, 5}, (6, 1): {1, 3, 4}}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(n, n + 1) for n in range(1, 40)] + [(50, n) for n in range(51, 70)] + [(69, 45)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
