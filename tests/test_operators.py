@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import distinct_rows
-from tallyhouse.operators.joins import interval_lookup, interval_side
+from tallyhouse.operators.joins import frequent_keys, interval_lookup, interval_side, left_lookup
 from tallyhouse.operators.partitioning import THIN_SPLITS, spread_thin_input
 from tallyhouse.operators.project import publish_columns, rename_columns
 
@@ -50,3 +50,25 @@ def test_only_thin_inputs_are_spread(spark):
     assert spread_thin_input(spark.range(10, numPartitions=1), 1000).rdd.getNumPartitions() == 1000
     many = spark.range(1000, numPartitions=THIN_SPLITS + 1)
     assert spread_thin_input(many, 10_000) is many
+
+
+def test_rows_of_a_frequent_key_are_shared_by_several_tasks(spark):
+    key = F.when(F.col("id") % 2 == 0, F.lit("7")).when(F.col("id") % 5 > 0, F.col("id").cast("string"))
+    sales = spark.range(1000).select("id", key.alias("customer"))
+    customers = spark.createDataFrame([("7", "a"), ("7", "b"), ("1", "c"), (None, "d")], "customer string, sid string")
+    frequent = frequent_keys(sales, ["customer"], 100)["customer"]
+    assert set(frequent) == {"7"} and frequent["7"] >= 5
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        out = left_lookup(sales, customers, "customer", "customer", [("sid", "sid")], fits=False, frequent=frequent)
+        assert out.columns == ["id", "customer", "sid"]
+        rows = out.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    expected = [(i, s) for i in range(1000) for s in ("ab" if i % 2 == 0 or i == 7 else "c" if i == 1 else [None])]
+    assert sorted((r["id"], r["sid"] or "") for r in rows) == sorted((i, s or "") for i, s in expected)
+    assert len({r["task"] for r in rows if r["customer"] == "7"}) > 1
