@@ -14,7 +14,7 @@ from tallyhouse.functions.casts import calendar_day, strict_datetime, strict_dou
 from tallyhouse.operators.dedup import distinct_rows
 from tallyhouse.operators.joins import bounded_broadcast, in_interval, interval_side, month_number
 from tallyhouse.operators.partitioning import spread_thin_input
-from tallyhouse.plans.silver import SALES, conform, discounts_t1, sales_t1
+from tallyhouse.plans.silver import SALES, conform, discounts_t1, typed_sales
 
 TOTAL_TOLERANCE = 0.005
 
@@ -24,6 +24,19 @@ def _total(amount: Column, kind: str) -> Column:
     return F.coalesce(F.sum(F.when(F.col("transaction_type") == kind, amount)), F.lit(0.0))
 
 
+def distinct_sales(lines: DataFrame, *columns: str) -> DataFrame:
+    """Typed lines, identical ones once, that are NULL in all but the named bronze columns.
+
+    A digest of all its values stands for a line, so only it and the named columns
+    get shuffled and held in memory.
+    """
+    lines = conform(spread_thin_input(lines), SALES)
+    digest = F.unhex(F.md5(F.to_json(F.array(*lines.columns)))).alias("_digest")
+    unique = lines.select(digest, *columns).distinct()
+    return typed_sales(unique.select(*[
+        c if c in columns else F.lit(None).cast("string").alias(c) for c in lines.columns]))
+
+
 def promotion_results(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     """What each campaign sold, took back and gave away, per currency of its lines.
 
@@ -33,7 +46,8 @@ def promotion_results(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     campaigns = distinct_rows(discounts_t1(discounts)).withColumn("campaign", F.struct("*"))
     side = bounded_broadcast(interval_side(
         campaigns, "discount", "start_date", "end_date", [("campaign", "campaign")]))
-    sales = sales_t1(distinct_rows(conform(lines, SALES)))
+    sales = distinct_sales(lines, "invoice_id", "discount", "date", "quantity", "unit_price", "line_total",
+                           "transaction_type", "currency")
     given = F.col("quantity") * F.col("unit_price") - F.col("line_total")
     results = (sales.join(side, in_interval(F.col("rate"), calendar_day(F.col("date")), side))
                .groupBy("campaign", "currency")
@@ -52,7 +66,8 @@ def store_sales_monthly(lines: DataFrame) -> DataFrame:
 
     Identical lines count once; lines without a date are left out.
     """
-    sales = sales_t1(distinct_rows(conform(lines, SALES))).where("date IS NOT NULL")
+    sales = distinct_sales(lines, "store_id", "date", "currency", "invoice_id", "transaction_type", "line_total") \
+        .where("date IS NOT NULL")
     month = F.trunc(calendar_day(F.col("date")), "month").alias("month")
     monthly = sales.groupBy("store_id", month, "currency").agg(
         F.countDistinct("invoice_id").alias("invoices"),
