@@ -11,7 +11,7 @@ last.  So no pair is missed, and no tree spans the corpus.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,7 @@ BRANCHES = 16
 COMMON_SHINGLES = 65_536
 COUNTED_AT_ONCE = 1 << 20
 MEET_AT_ONCE = 2048
+LARGER_KEYS = 8
 LEADS = 8
 LEAD_ROUNDS = 2
 
@@ -154,31 +155,58 @@ def tree_pairs(counts: np.ndarray, sizes: np.ndarray, roots: np.ndarray, sides:
             todo.append((depth - 1, a[inside], b[inside]))
 
 
-def meeting_pairs(members: DataFrame, percent: int) -> DataFrame:
+def with_larger_keys(members: DataFrame) -> DataFrame:
+    """Add ``larger``: which of the node's `LARGER_KEYS` keys of most ``nodes`` come before the row's own key."""
+    order = Window.partitionBy("node").orderBy(F.desc("nodes"), "key")
+    first = F.when(F.col("place") <= LARGER_KEYS, F.col("key"))
+    return members.withColumn("place", F.row_number().over(order)).withColumn(
+        "larger", F.collect_list(first).over(order.rowsBetween(Window.unboundedPreceding, -1))).drop("place")
+
+
+def share_any(lists: pd.Series) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A test of row pairs for a common number in their ``lists`` of at most `LARGER_KEYS`."""
+    known = np.arange(LARGER_KEYS) < lists.map(len).to_numpy()[:, None]
+    table = np.zeros(known.shape, "i8")
+    table[known] = np.concatenate(lists.to_list())
+
+    def test(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        equal = table[a][:, :, None] == table[b][:, None, :]
+        return (equal & known[a][:, :, None] & known[b][:, None, :]).any(axis=(1, 2))
+
+    return test
+
+
+def meeting_pairs(members: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs (a, b) of different roots among the nodes that share a key.
 
     A key's nodes are dealt into chunks of about `MEET_AT_ONCE`, and every two chunks
-    meet in a tree of their own, so no key has to fit one task.
+    meet in a tree of their own, so no key has to fit one task.  Long texts can share hundreds
+    of keys.  A pair is left to the largest of them, so a tree passes over pairs
+    known to share a larger key; few pairs come out of more than one tree.
     """
-    sizes = members.groupBy("key").agg(F.ceil(F.count("*") / MEET_AT_ONCE).alias("chunks"),
+    sizes = members.groupBy("key").agg(F.count("*").alias("nodes"),
                                        F.min("root").alias("least"), F.max("root").alias("most"))
-    mixed = keep(sizes.where("least < most").select("key", "chunks"), "mixed-keys")
+    mixed = keep(sizes.where("least < most").select(
+        "key", "nodes", F.ceil(F.col("nodes") / MEET_AT_ONCE).alias("chunks")), "mixed-keys")
     chunk = F.pmod(F.xxhash64("node"), F.col("chunks"))
-    dealt = members.join(broadcast_if_small(mixed), "key").withColumn("chunk", chunk)
+    dealt = with_larger_keys(members.join(broadcast_if_small(mixed), "key")).join(points, "node")
+    dealt = dealt.withColumn("chunk", chunk)
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0L, chunks - 1)"))).select(
         F.xxhash64("key", F.least("chunk", "other"), F.greatest("chunk", "other")).alias("tree"),
-        (F.col("chunk") > F.col("other")).cast("int").alias("side"), "node", "size", "root", "counts")
+        (F.col("chunk") > F.col("other")).cast("int").alias("side"), "node", "size", "root", "counts", "larger")
 
     def pairs_of(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         trees, nodes = rows["tree"].to_numpy(), rows["node"].to_numpy()
         counts, sizes = np.stack(rows["counts"]), rows["size"].to_numpy()
         roots, sides = rows["root"].to_numpy(), rows["side"].to_numpy()
+        met_before = share_any(rows["larger"])
         edges = np.flatnonzero(np.diff(trees)) + 1
         for start, end in zip([0, *edges], [*edges, len(trees)]):
             own = slice(start, end)
             if (roots[own] != roots[start]).any():
                 for a, b in tree_pairs(counts[own], sizes[own], roots[own], sides[own], percent):
-                    a, b = nodes[own][a], nodes[own][b]
+                    new = ~met_before(a + start, b + start)
+                    a, b = nodes[own][a[new]], nodes[own][b[new]]
                     yield pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,7 +223,7 @@ def meeting_pairs(members: DataFrame, percent: int) -> DataFrame:
             yield from pairs_of(rest)
 
     return (dealt.repartition("tree").sortWithinPartitions("tree")
-            .mapInPandas(search, "a long, b long").distinct())
+            .mapInPandas(search, "a long, b long"))
 
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -312,12 +340,12 @@ def duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     # What shares a key but is still apart: couples by themselves, larger groups in trees.
     roots = components(links)
-    members = with_roots(crowded.select("key", "node"), roots).join(points, "node")
+    members = with_roots(crowded.select("key", "node"), roots)
     apart = (couples.join(roots.toDF("a", "a_root"), "a", "left").join(roots.toDF("b", "b_root"), "b", "left")
              .where(F.coalesce("a_root", "a") != F.coalesce("b_root", "b")).select("a", "b")
              .join(tried, ["a", "b"], "left_anti"))
     # Written first: a pair that met in several trees then counts once in what follows.
-    met = keep(meeting_pairs(members, percent), "met-pairs").join(tried, ["a", "b"], "left_anti")
+    met = keep(meeting_pairs(members, points, percent).distinct(), "met-pairs").join(tried, ["a", "b"], "left_anti")
     rest = keep(within_bound(apart, points, percent).union(met).distinct(), "other-pairs")
     links = links.union(verified(rest, nodes, docs, width, percent))
     roots = keep(nodes.select("node", "digest", "low_id").join(components(links), "node", "left")

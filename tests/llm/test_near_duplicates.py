@@ -6,7 +6,7 @@ import numpy as np
 
 from corpus_pipeline import drop_near_duplicates
 from tallyhouse.llm.components import components
-from tallyhouse.llm.shingle_join import distinct_meetings, near_duplicates, tree_pairs
+from tallyhouse.llm.shingle_join import distinct_meetings, meeting_pairs, near_duplicates, tree_pairs
 
 
 def shingles(text):
@@ -95,6 +95,17 @@ def test_documents_sharing_several_keys_meet_once(spark):
     assert found == {(1, 3): {1, 2, 3}, (3, 1): {1, 2, 4}, (4, 1): {2, 3, 4, 5}, (6, 1): {1, 3, 4}}
 
 
+def test_a_pair_sharing_many_keys_comes_out_of_one_tree(spark):
+    # Every key lacks another node, so no two keys are shared by the same nodes.
+    rows = [(key, node, node) for key in range(12) for node in range(12) if node != key]
+    rows += [(20, node, node) for node in (3, 30)] + [(21, node, 40) for node in (40, 41)]
+    members = spark.createDataFrame(rows, "key long, node long, root long")
+    nodes = sorted({node for _, node, _ in rows})
+    points = spark.createDataFrame([(node, 8, [4, 4]) for node in nodes], "node long, size long, counts array<int>")
+    found = sorted(map(tuple, meeting_pairs(members, points, 80).collect()))
+    assert found == sorted([(a, b) for b in range(12) for a in range(b)] + [(3, 30)])
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(n, n + 1) for n in range(1, 40)] + [(50, n) for n in range(51, 70)] + [(69, 45)]
     found = dict(components(spark.createDataFrame(links, "a long, b long")).collect())
