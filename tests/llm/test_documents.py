@@ -35,6 +35,18 @@ def test_word_cache_gives_the_ids_of_whole_texts(name):
             assert ids == direct_ids(name, text, 0)[:-1].tobytes()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_plain_words_go_to_the_merges_without_general_splitting(name):
+    encoder = WordCachingEncoder(tokenizer_path(name))
+    characters = [chr(code) for code in range(256)]
+    words = [f" {before}{a}{b}{after}" for a in characters for b in characters for before, after in [("", ""), ("É1", "s.\n")]]
+    expected, general = encoder.ids(words), encoder.ids
+    left = []
+    encoder.ids = lambda some: left.extend(some) or general(some)
+    assert encoder.word_ids(words) == expected
+    assert encoder.word_ids([" plain", " Élan,", " 12.5\nA"]) and not {" plain", " Élan,", " 12.5\nA"} & set(left)
+
+
 def test_targets_are_shared_by_weight_up_to_three_times_a_source(documents):
     rng = random.Random(3)
     rows = [(n, "w " * rng.randint(1, 60), s) for n, s in enumerate("a" * 20 + "b" * 200 + "c" * 200)]
